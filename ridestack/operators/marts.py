@@ -12,13 +12,49 @@ from pyspark.sql import functions as F
 
 from ridestack import config
 from ridestack.functions.datetimes import whole_seconds_between
-from ridestack.functions.exact import exact_mean, round_exact_sum, round_half_up_ratio
+from ridestack.functions.exact import (
+    exact_decimal,
+    exact_mean,
+    exact_sum,
+    round_exact_sum,
+    round_half_up_ratio,
+)
 
 
-def _mean_duration_minutes(places: int = 2):
+HOURLY_KEYS = ("pickup_date", "pickup_hour", "pickup_borough")
+
+
+def hourly_demand_partials(silver: DataFrame) -> DataFrame:
+    """Per hourly key: the exact sums and counts that hourly demand is finished from.
+
+    Sums and counts combine by addition, so the same partials serve batch
+    aggregation, streaming state and incremental refreshes.
+    """
     seconds = whole_seconds_between("pickup_datetime", "dropoff_datetime")
-    return round_half_up_ratio(
-        F.sum(seconds).cast("decimal(30,0)"), F.count(seconds) * F.lit(60), places
+    fare, dist = exact_decimal("fare_amount"), exact_decimal("trip_distance")
+    return silver.groupBy(*HOURLY_KEYS).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum(fare).alias("fare_sum"),
+        F.count(fare).alias("fare_n"),
+        F.sum(dist).alias("distance_sum"),
+        F.count(dist).alias("distance_n"),
+        F.sum(seconds).cast("decimal(30,0)").alias("seconds_sum"),
+        F.count(seconds).alias("seconds_n"),
+        exact_sum("total_amount").alias("revenue_sum"),
+    )
+
+
+def finish_hourly_demand(partials: DataFrame) -> DataFrame:
+    """Hourly demand columns from ``hourly_demand_partials``."""
+    return partials.select(
+        *HOURLY_KEYS,
+        "trip_count",
+        round_half_up_ratio(F.col("fare_sum"), F.col("fare_n"), 2).alias("avg_fare"),
+        round_half_up_ratio(F.col("distance_sum"), F.col("distance_n"), 2).alias("avg_distance"),
+        round_half_up_ratio(F.col("seconds_sum"), F.col("seconds_n") * F.lit(60), 2).alias(
+            "avg_duration_minutes"
+        ),
+        F.round(F.col("revenue_sum"), 2).cast("double").alias("total_revenue"),
     )
 
 
@@ -29,13 +65,7 @@ def hourly_demand(silver: DataFrame) -> DataFrame:
     exact and rounded half up to 2 places; the duration mean is the mean of
     whole seconds over 60.
     """
-    return silver.groupBy("pickup_date", "pickup_hour", "pickup_borough").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        exact_mean("fare_amount").alias("avg_fare"),
-        exact_mean("trip_distance").alias("avg_distance"),
-        _mean_duration_minutes().alias("avg_duration_minutes"),
-        round_exact_sum("total_amount").alias("total_revenue"),
-    )
+    return finish_hourly_demand(hourly_demand_partials(silver))
 
 
 def driver_performance(silver: DataFrame) -> DataFrame:

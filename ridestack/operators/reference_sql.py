@@ -3,8 +3,9 @@
 Each ``sql/<name>.sql`` file is one statement over the tables registered as
 views (``trip_records``, ``payment_codes``, ``rate_codes``). Statements may use
 the shared relations ``enriched_trips``, ``checked_trips``, ``valid_trips``
-and ``daily_trips``; ``statement(name)`` prefixes the definitions they need
-as common table expressions, so every statement is self-contained.
+and ``daily_trips``, and other statements by name (for example
+``hourly_demand``); ``statement(name)`` prefixes the definitions they need as
+common table expressions, so every statement is self-contained.
 """
 
 from importlib import resources
@@ -17,6 +18,12 @@ _SHARED = {
     "checked_trips": ("enriched_trips",),
     "valid_trips": ("checked_trips",),
     "daily_trips": ("valid_trips",),
+    "hourly_demand": ("valid_trips",),
+    "driver_performance": ("valid_trips",),
+    "busiest_pickup_zones": ("valid_trips",),
+    "duration_distribution_exact": ("valid_trips",),
+    "fare_features": ("valid_trips",),
+    "demand_forecast_features": ("valid_trips",),
 }
 
 

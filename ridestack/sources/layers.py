@@ -12,6 +12,7 @@ not become hundreds of tiny files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SILVER_PARTITIONS = ("pickup_year", "pickup_month")
@@ -57,3 +58,38 @@ def write_flat(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored layer with its declared schema, columns in declared order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_layer``, but an empty DataFrame when nothing has been written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return read_layer(spark, path, schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    schema: StructType,
+    keys: tuple[str, ...],
+    partitions: tuple[str, ...],
+) -> None:
+    """Replace rows of ``updates`` by key, rewriting only the partitions they fall in.
+
+    Each touched partition becomes its stored rows whose key is not updated
+    (keys compare NULL-safely) plus the updated rows. The merged rows are
+    checkpointed before the overwrite, so the write never reads the files it
+    replaces; untouched partitions are left as they were.
+    """
+    stored = read_layer_or_empty(spark, path, schema)
+    touched = updates.select(*partitions).distinct()
+    in_touched = stored.join(F.broadcast(touched), list(partitions), "left_semi")
+    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    cond = [in_touched[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
+    kept = in_touched.join(upd_keys, cond, "left_anti")
+    merged = kept.unionByName(updates.select(*schema.fieldNames())).checkpoint()
+    write_partitioned(merged, path, partitions, dynamic=True)

@@ -1,0 +1,85 @@
+"""Hourly demand maintained continuously from arriving trip records.
+
+A streaming aggregation keeps, per (pickup_date, pickup_hour, pickup_borough),
+the exact sums and counts hourly demand is finished from. There is no
+watermark: a trip landing days or a year after pickup still updates its
+hour, and the state stays small because it holds one row per hour and
+borough, not per trip.
+
+Each micro-batch emits only the groups it changed (update mode, with
+absolute values), and ``foreachBatch`` upserts them into the stored table by
+rewriting only the pickup-date partitions they touch. Replaying a batch
+after a failure writes the same values again, so the table is exactly-once
+even though the sink is at-least-once; progress and state live in the
+checkpoint, so a restart neither loses nor double-counts rows.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ridestack.operators import marts, quality
+from ridestack.schema import HOURLY_DEMAND_SCHEMA, TRIP_RECORD_SCHEMA
+from ridestack.sources import layers
+from ridestack.sources.workspace import ensure_checkpoint_dir
+from ridestack.streaming.silver_stream import enriched_stream
+
+
+def _upsert_batch(target_path: str):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        updates = marts.finish_hourly_demand(batch).persist()
+        try:
+            layers.upsert_partitions(
+                spark,
+                updates,
+                target_path,
+                HOURLY_DEMAND_SCHEMA,
+                marts.HOURLY_KEYS,
+                layers.GOLD_PARTITIONS,
+            )
+        finally:
+            updates.unpersist()
+
+    return write
+
+
+def start_hourly_demand(
+    spark: SparkSession,
+    bronze_path: str,
+    target_path: str,
+    checkpoint_path: str,
+    bronze_schema: StructType = TRIP_RECORD_SCHEMA,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Start the streaming hourly demand query; returns the ``StreamingQuery``."""
+    ensure_checkpoint_dir(spark)
+    valid = quality.valid_trips(enriched_stream(spark, bronze_path, bronze_schema, max_files_per_trigger))
+    writer = (
+        marts.hourly_demand_partials(valid)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(_upsert_batch(target_path))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def update_hourly_demand(
+    spark: SparkSession,
+    bronze_path: str,
+    target_path: str,
+    checkpoint_path: str,
+    bronze_schema: StructType = TRIP_RECORD_SCHEMA,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Fold every bronze file not yet processed into the stored hourly demand, then return."""
+    q = start_hourly_demand(spark, bronze_path, target_path, checkpoint_path, bronze_schema, max_files_per_trigger)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
+def read_hourly_demand(spark: SparkSession, target_path: str) -> DataFrame:
+    return layers.read_layer_or_empty(spark, target_path, HOURLY_DEMAND_SCHEMA)
