@@ -265,3 +265,29 @@ def payment_type_allow_list_report(spark: SparkSession, folder: str) -> DataFram
 
 
 __all__ = [name for name in dir() if name.endswith("_report")] + ["enriched", "silver"]
+
+
+# Models -------------------------------------------------------------------
+
+
+def fare_model_report(
+    spark: SparkSession, folder: str, split_date: dt.date | None = None, seed: int = 42
+) -> DataFrame:
+    """Fares predicted for trips dated on or after ``split_date`` by a model of earlier trips.
+
+    ``split_date`` defaults to the first day of the current UTC month.
+    """
+    from ridestack.ml import fare_model
+
+    if split_date is None:
+        today = analyses.default_as_of()
+        split_date = today.replace(day=1)
+    feats = analyses.fare_features(silver(spark, folder), keep=("pickup_date",))
+    return fare_model.fare_model(feats, split_date, seed)
+
+
+def demand_forecast_model_report(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Next-day trips forecast per (pickup_hour, pickup_borough) series."""
+    from ridestack.ml import demand_model
+
+    return demand_model.demand_forecast(timeseries.daily_trips_from_hourly(marts.hourly_demand(silver(spark, folder))), seed)
