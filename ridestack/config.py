@@ -5,10 +5,9 @@ the datetime layout of raw files, the distance and hour bands, the city
 bounding box, the quality thresholds and the surge cap.
 """
 
-# Raw datetime text layout (Spark pattern) and the strict regular expression
-# every accepted value must match in full.
+# Raw datetime text layout (Spark pattern) and its exact length in characters.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-DATETIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_LENGTH = 19
 
 # Distance bands in miles: short below 2, medium below 10, long below 30,
 # very_long otherwise (which includes NULL and NaN).

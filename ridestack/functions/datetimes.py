@@ -17,10 +17,17 @@ from ridestack import config
 
 
 def parse_strict_datetime(col: Column | str) -> Column:
-    """Timestamp of ``col`` when it is exactly a valid ``yyyy-MM-dd HH:mm:ss`` time, else NULL."""
+    """Timestamp of ``col`` when it is exactly a valid ``yyyy-MM-dd HH:mm:ss`` time, else NULL.
+
+    Spark's formatter already requires two ASCII digits for every field but the
+    year and rejects leading or trailing text, impossible dates and other
+    layouts; the only freedom left is a year of more than four digits, which
+    the length check excludes. This is cheaper per row than a regular
+    expression and accepts exactly the same texts.
+    """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(
-        c.rlike(config.DATETIME_REGEX),
+        F.length(c) == F.lit(config.DATETIME_LENGTH),
         F.try_to_timestamp(c, F.lit(config.DATETIME_FORMAT)),
     )
 

@@ -4,16 +4,16 @@ Training uses the fare feature rows dated before a split date, dirty values
 included (absurd distances stay in; a tree ensemble isolates them instead of
 letting them bend a global slope). Categorical features are indexed and
 one-hot encoded; the finished trip's minutes are recovered from distance and
-speed. The model is a gradient-boosted tree ensemble trained by
-``pyspark.ml``, which scans the distributed training rows once per tree and
-never collects them; scoring is a per-row projection.
+speed. The model is a random forest trained by ``pyspark.ml``: all trees grow
+together, one distributed pass over the cached training rows per tree level,
+and the rows are never collected; scoring is a per-row projection.
 """
 
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ def with_model_columns(features: DataFrame) -> DataFrame:
     )
 
 
-def fare_pipeline(seed: int = 42, max_iter: int = 30, max_depth: int = 5) -> Pipeline:
+def fare_pipeline(seed: int = 42, num_trees: int = 20, max_depth: int = 8) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -48,10 +48,10 @@ def fare_pipeline(seed: int = 42, max_iter: int = 30, max_depth: int = 5) -> Pip
     assembler = VectorAssembler(
         inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTRegressor(
-        labelCol="target_fare", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed
+    forest = RandomForestRegressor(
+        labelCol="target_fare", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[*indexers, encoder, assembler, forest])
 
 
 def train_fare_model(features: DataFrame, seed: int = 42) -> PipelineModel:

@@ -195,3 +195,8 @@ def test_text_columns_not_trimmed(spark):
 def test_no_python_in_plan(spark):
     plan = enrich_trips(trips(spark))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("text", ["12024-03-15 08:30:00", "+024-03-15 08:30:00", "2024-03-15 08:30:0Z", "2024-03-15\t08:30:00"])
+def test_lookalikes_of_the_right_length_are_null(spark, text):
+    assert one(spark, pickup_datetime=text)["pickup_datetime"] is None
