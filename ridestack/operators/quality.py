@@ -14,7 +14,7 @@ row and raise ``ValueError`` when a gate fails.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestack import config
@@ -211,3 +211,35 @@ def assert_reconciled(report_row, min_ratio: float = config.MIN_SILVER_RATIO) ->
         raise QualityGateError(
             f"Silver/bronze ratio {report_row['ratio']:.4%} below {min_ratio:.0%} threshold"
         )
+
+
+def source_file_quality(enriched: DataFrame) -> DataFrame:
+    """Per landing file: rows, rejected rows, NULL trip ids and the file's rejection rate.
+
+    Points at the landing files behind a rising rejection rate. One grouped
+    aggregate; a file is one group, combined map-side before the shuffle.
+    """
+    rejected = ~F.coalesce(valid_condition(), F.lit(False))
+    out = enriched.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(rejected).alias("rejected_rows"),
+        F.count_if(F.col("trip_id").isNull()).alias("null_trip_ids"),
+    )
+    return out.withColumn(
+        "rejection_rate", F.col("rejected_rows").cast("double") / F.col("rows").cast("double")
+    )
+
+
+def late_arrival_lag(enriched: DataFrame) -> DataFrame:
+    """Valid trips per whole days between pickup date and arrival date, with their share.
+
+    Shows how far back late data reaches, which sizes the partitions a
+    refresh must rewrite. Negative lags are trips stamped after they arrived
+    (a device clock running ahead).
+    """
+    valid = enriched.where(valid_condition())
+    lag = F.datediff(F.to_date("arrived_at"), F.col("pickup_date"))
+    per = valid.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("trips"))
+    return per.withColumn(
+        "share", F.col("trips").cast("double") / F.sum("trips").over(Window.partitionBy()).cast("double")
+    )

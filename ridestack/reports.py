@@ -291,3 +291,16 @@ def demand_forecast_model_report(spark: SparkSession, folder: str, seed: int = 4
     from ridestack.ml import demand_model
 
     return demand_model.demand_forecast(timeseries.daily_trips_from_hourly(marts.hourly_demand(silver(spark, folder))), seed)
+
+
+# Monitoring ---------------------------------------------------------------
+
+
+def source_file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rejects, NULL trip ids and rejection rate per landing file."""
+    return quality.source_file_quality(enriched(spark, folder))
+
+
+def late_arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips per day of lag between pickup and arrival."""
+    return quality.late_arrival_lag(enriched(spark, folder))
