@@ -43,10 +43,15 @@ def geo_bounds_ok() -> Column:
 
 @dataclass(frozen=True)
 class Rule:
-    """A named validity rule; ``passes`` may be NULL when an input is missing."""
+    """A named validity rule; ``passes`` may be NULL when an input is missing.
+
+    ``implied_by`` names a rule that can only hold when this one holds, so a
+    filter keeping valid rows may skip this rule.
+    """
 
     name: str
     passes: Column
+    implied_by: str | None = None
 
 
 def validity_rules() -> list[Rule]:
@@ -59,8 +64,8 @@ def validity_rules() -> list[Rule]:
             "passengers_missing",
             F.col("passenger_count").isNotNull() & (F.col("passenger_count") > F.lit(0)),
         ),
-        Rule("pickup_unparsed", F.col("pickup_datetime").isNotNull()),
-        Rule("dropoff_unparsed", F.col("dropoff_datetime").isNotNull()),
+        Rule("pickup_unparsed", F.col("pickup_datetime").isNotNull(), implied_by="duration_not_positive"),
+        Rule("dropoff_unparsed", F.col("dropoff_datetime").isNotNull(), implied_by="duration_not_positive"),
         Rule("out_of_bounds", geo_bounds_ok()),
     ]
 
@@ -78,13 +83,24 @@ def geo_bounds_filter(df: DataFrame) -> DataFrame:
     return df.where(geo_bounds_ok())
 
 
+def _valid_filter() -> Column:
+    # A positive duration needs both parsed times, so those two rules add
+    # nothing to the filter; leaving them out saves re-parsing every datetime
+    # in the condition Catalyst pushes below the enrichment.
+    cond = None
+    for rule in validity_rules():
+        if rule.implied_by is None:
+            cond = rule.passes if cond is None else cond & rule.passes
+    return cond
+
+
 def valid_trips(enriched: DataFrame) -> DataFrame:
     """Enriched rows passing every rule (a NULL rule counts as failed).
 
     ``where`` drops rows whose condition is NULL, so the plain conjunction is
     the right filter and stays pushable into a Parquet scan.
     """
-    return enriched.where(valid_condition())
+    return enriched.where(_valid_filter())
 
 
 def rejected_trips(enriched: DataFrame, on_unknown: str = "reject") -> DataFrame:

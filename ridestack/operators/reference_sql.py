@@ -17,6 +17,7 @@ _SHARED = {
     "enriched_trips": (),
     "checked_trips": ("enriched_trips",),
     "valid_trips": ("checked_trips",),
+    "rejected_trips": ("checked_trips",),
     "daily_trips": ("valid_trips",),
     "hourly_demand": ("valid_trips",),
     "driver_performance": ("valid_trips",),
