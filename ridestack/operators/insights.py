@@ -84,30 +84,35 @@ def top_decile_vendor_revenue_share(silver: DataFrame) -> DataFrame:
     """One row: the share of revenue earned by the top tenth of vendors by trip count.
 
     Vendors are ranked by valid trips descending, ties by id; the top decile
-    is the first ``ceil(V / 10)``. The ranking window runs over one row per
-    vendor, a dimension-sized set.
+    is the first ``ceil(V / 10)`` named vendors. One scan: trips and exact
+    revenue per vendor (NULL vendor included for the total), then one window
+    over those dimension-sized rows for the rank, the vendor count and the
+    total.
     """
     per_vendor = silver.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")
     )
-    named = per_vendor.where(F.col("vendor_id").isNotNull())
-    ranked = named.select(
+    named = F.col("vendor_id").isNotNull()
+    everything = Window.partitionBy()
+    ranked = per_vendor.select(
+        "vendor_id",
         "revenue",
-        F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("vendor_id"))).alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("vendors"),
+        F.row_number()
+        .over(Window.orderBy(F.col("vendor_id").isNull(), F.desc("trips"), F.asc("vendor_id")))
+        .alias("rank"),
+        F.count("vendor_id").over(everything).alias("vendors"),
     )
-    top = ranked.agg(
-        F.count(F.lit(1)).cast("bigint").alias("vendors"),
-        F.sum(F.when(F.col("rank") <= F.ceil(F.col("vendors") / F.lit(10)), F.col("revenue"))).alias(
-            "top_revenue"
-        ),
+    top_n = F.ceil(F.col("vendors") / F.lit(10))
+    out = ranked.agg(
+        F.count_if(named).cast("bigint").alias("vendors"),
+        F.sum(F.when(named & (F.col("rank") <= top_n), F.col("revenue"))).alias("top_revenue"),
+        F.sum("revenue").alias("total_revenue"),
     )
-    total = per_vendor.agg(F.sum("revenue")).scalar()
-    return top.select(
+    return out.select(
         "vendors",
         F.ceil(F.col("vendors") / F.lit(10)).cast("bigint").alias("top_vendors"),
         F.col("top_revenue").cast("double").alias("top_revenue"),
-        total.cast("double").alias("total_revenue"),
+        F.col("total_revenue").cast("double").alias("total_revenue"),
     ).withColumn("revenue_share", F.try_divide(F.col("top_revenue"), F.col("total_revenue")))
 
 

@@ -8,14 +8,18 @@ borough, not per trip.
 
 Each micro-batch emits only the groups it changed (update mode, with
 absolute values), and ``foreachBatch`` upserts them into the stored table by
-rewriting only the pickup-date partitions they touch. Replaying a batch
+rewriting only the partitions they touch. The table holds hourly aggregates,
+a few hundred rows per day whatever the trip volume, so it is partitioned by
+month of pickup: a late trip rewrites one small month instead of the table
+being split into one tiny file per day. Replaying a batch
 after a failure writes the same values again, so the table is exactly-once
 even though the sink is at-least-once; progress and state live in the
 checkpoint, so a restart neither loses nor double-counts rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ridestack.operators import marts, quality
 from ridestack.schema import HOURLY_DEMAND_SCHEMA, TRIP_RECORD_SCHEMA
@@ -24,18 +28,26 @@ from ridestack.sources.workspace import ensure_checkpoint_dir
 from ridestack.streaming.silver_stream import enriched_stream
 
 
+MONTH_COLUMN = "pickup_month_start"
+STORED_SCHEMA = StructType(HOURLY_DEMAND_SCHEMA.fields + [StructField(MONTH_COLUMN, DateType(), True)])
+
+
 def _upsert_batch(target_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        updates = marts.finish_hourly_demand(batch).persist()
+        updates = (
+            marts.finish_hourly_demand(batch)
+            .withColumn(MONTH_COLUMN, F.trunc("pickup_date", "month"))
+            .persist()
+        )
         try:
             layers.upsert_partitions(
                 spark,
                 updates,
                 target_path,
-                HOURLY_DEMAND_SCHEMA,
+                STORED_SCHEMA,
                 marts.HOURLY_KEYS,
-                layers.GOLD_PARTITIONS,
+                (MONTH_COLUMN,),
             )
         finally:
             updates.unpersist()
@@ -82,4 +94,6 @@ def update_hourly_demand(
 
 
 def read_hourly_demand(spark: SparkSession, target_path: str) -> DataFrame:
-    return layers.read_layer_or_empty(spark, target_path, HOURLY_DEMAND_SCHEMA)
+    """The maintained hourly demand, with the hourly demand columns."""
+    stored = layers.read_layer_or_empty(spark, target_path, STORED_SCHEMA)
+    return stored.select(*HOURLY_DEMAND_SCHEMA.fieldNames())
