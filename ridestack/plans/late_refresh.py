@@ -12,9 +12,12 @@ enriched and split, and
   partitions (dynamic partition overwrite);
 * surge, whose median baseline spans all trips, is recomputed in full.
 
-The merged silver partitions are checkpointed into the session's shared
-checkpoint folder before they overwrite silver, so the write never reads
-the files it replaces. Untouched partitions are never opened for writing.
+The touched partition values (one per month or day with new trips, a
+calendar-bounded list) become partition filters, so only those silver
+folders are scanned. The merged silver partitions are checkpointed into the
+session's shared checkpoint folder before they overwrite silver, so the
+write never reads the files it replaces. Untouched partitions are never
+opened for writing.
 """
 
 import datetime as dt
@@ -51,17 +54,17 @@ def refresh_partitions(
     valid_new, rejected_new = quality.split_valid_rejected(enriched)
     valid_new = valid_new.checkpoint()
 
-    months = valid_new.select(*layers.SILVER_PARTITIONS).distinct()
+    months = layers.touched_partitions(valid_new, layers.SILVER_PARTITIONS)
     stored = read_silver(spark, silver_path, bronze_schema)
-    kept = stored.join(F.broadcast(months), list(layers.SILVER_PARTITIONS), "left_semi")
+    kept = stored.where(layers.partition_filter(layers.SILVER_PARTITIONS, months))
     merged = kept.unionByName(valid_new).checkpoint()
     layers.write_partitioned(merged, silver_path, layers.SILVER_PARTITIONS, dynamic=True)
     layers.write_flat(rejected_new, quarantine_path, mode="append")
 
     silver = read_silver(spark, silver_path, bronze_schema)
-    dates = valid_new.select("pickup_date", *layers.SILVER_PARTITIONS).distinct()
-    touched = silver.join(
-        F.broadcast(dates), ["pickup_date", *layers.SILVER_PARTITIONS], "left_semi"
+    dates = [d for (d,) in layers.touched_partitions(valid_new, layers.GOLD_PARTITIONS)]
+    touched = silver.where(layers.partition_filter(layers.SILVER_PARTITIONS, months)).where(
+        F.col("pickup_date").isin(dates) if dates else F.lit(False)
     )
     paths = gold_paths(gold_base)
     layers.write_partitioned(

@@ -70,6 +70,23 @@ def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
         return spark.createDataFrame([], schema)
 
 
+def touched_partitions(df: DataFrame, partitions: tuple[str, ...]) -> list[tuple]:
+    """Distinct partition values present in ``df``.
+
+    The list is bounded by the calendar (one entry per month or day with
+    data), not by the number of rows, so it is safe to bring to the driver.
+    """
+    return [tuple(r) for r in df.select(*partitions).distinct().collect()]
+
+
+def partition_filter(partitions: tuple[str, ...], values: list[tuple]):
+    """Predicate keeping only the listed partitions; Spark prunes the scan with it."""
+    if not values:
+        return F.lit(False)
+    key = F.struct(*[F.col(c) for c in partitions])
+    return key.isin([F.struct(*[F.lit(v) for v in row]) for row in values])
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -86,8 +103,7 @@ def upsert_partitions(
     replaces; untouched partitions are left as they were.
     """
     stored = read_layer_or_empty(spark, path, schema)
-    touched = updates.select(*partitions).distinct()
-    in_touched = stored.join(F.broadcast(touched), list(partitions), "left_semi")
+    in_touched = stored.where(partition_filter(partitions, touched_partitions(updates, partitions)))
     upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
     cond = [in_touched[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
     kept = in_touched.join(upd_keys, cond, "left_anti")
