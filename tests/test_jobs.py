@@ -120,3 +120,15 @@ def test_late_refresh_query_equals_full_build(spark, data_dir):
     got = late_refresh.late_data_partition_refresh(spark, f"{data_dir}/sf0.001", dt.datetime(2024, 3, 1))
     full = reports.hourly_demand_report(spark, f"{data_dir}/sf0.001")
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_touched_partitions_prune_the_scan(spark, data_dir, scratch):
+    from ridestack.sources import layers
+
+    run_silver(spark, tables.trip_records(spark, f"{data_dir}/sf0.001"), f"{scratch}/s", f"{scratch}/q")
+    stored = read_silver(spark, f"{scratch}/s", TRIP_RECORD_SCHEMA)
+    kept = stored.where(layers.partition_filter(layers.SILVER_PARTITIONS, [(2024, 3)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [struct(pickup_year" in plan
+    assert kept.count() == stored.where("pickup_year = 2024 AND pickup_month = 3").count()
+    assert stored.where(layers.partition_filter(layers.SILVER_PARTITIONS, [])).count() == 0

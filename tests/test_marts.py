@@ -133,3 +133,15 @@ class TestSeries:
         daily = self.daily(spark, [1, 2, 3])
         plan = timeseries.forecast_features(daily)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_results_ignore_input_partitioning(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    silver = reports.silver(spark, folder)
+    shuffled = silver.repartition(13).sortWithinPartitions(F.rand(5))
+    for build in (marts.hourly_demand, marts.driver_performance):
+        a, b = build(silver), build(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    s1 = marts.surge_analysis(silver).select("pickup_hour", "day_type", "trip_count", "avg_fare")
+    s2 = marts.surge_analysis(shuffled).select("pickup_hour", "day_type", "trip_count", "avg_fare")
+    assert s1.exceptAll(s2).count() == 0
