@@ -172,3 +172,28 @@ def duplicate_trip_ids(records: DataFrame, content_columns: list[str]) -> DataFr
         F.count_distinct("content").alias("versions"),
     )
     return out.where(F.col("copies") >= 2)
+
+
+def vendor_daily_rank(silver: DataFrame) -> DataFrame:
+    """Per pickup date and vendor: trips, revenue, rank by trips and share of the day's revenue.
+
+    Named vendors are ranked within each day by trips descending, ties by id;
+    the NULL vendor has no rank but counts toward the day's revenue. Revenue is
+    the exact sum of ``total_amount`` rounded half up to cents; the share is
+    unrounded. The window holds one row per vendor and day.
+    """
+    per = silver.groupBy("pickup_date", "vendor_id").agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")
+    )
+    day = Window.partitionBy("pickup_date")
+    ranking = day.orderBy(F.col("vendor_id").isNull(), F.desc("trips"), F.asc("vendor_id"))
+    return per.select(
+        "pickup_date",
+        "vendor_id",
+        "trips",
+        F.round(F.col("revenue"), 2).cast("double").alias("revenue"),
+        F.when(F.col("vendor_id").isNotNull(), F.row_number().over(ranking)).alias("daily_rank"),
+        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(day).cast("double")).alias(
+            "revenue_share"
+        ),
+    )

@@ -259,3 +259,17 @@ def late_arrival_lag(enriched: DataFrame) -> DataFrame:
     return per.withColumn(
         "share", F.col("trips").cast("double") / F.sum("trips").over(Window.partitionBy()).cast("double")
     )
+
+
+def quarantine_reason_trend(enriched: DataFrame) -> DataFrame:
+    """Per pickup date and validity rule: the rows failing it, to see when a defect started.
+
+    Every date present (NULL when the pickup did not parse) gets all seven
+    rules, zeros included. One grouped pass with a ``count_if`` per rule, then
+    an unpivot of the per-date rows.
+    """
+    rules = validity_rules()
+    wide = enriched.groupBy("pickup_date").agg(
+        *[F.count_if(~F.coalesce(r.passes, F.lit(False))).alias(r.name) for r in rules]
+    )
+    return wide.unpivot(["pickup_date"], [r.name for r in rules], "rule", "failed_rows")

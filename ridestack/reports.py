@@ -304,3 +304,13 @@ def source_file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips per day of lag between pickup and arrival."""
     return quality.late_arrival_lag(enriched(spark, folder))
+
+
+def quarantine_reason_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed rows per pickup date and validity rule."""
+    return quality.quarantine_reason_trend(enriched(spark, folder))
+
+
+def vendor_daily_rank_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's daily rank by trips and share of the day's revenue."""
+    return insights.vendor_daily_rank(silver(spark, folder))
