@@ -16,7 +16,6 @@ from ridestack.functions.exact import (
     exact_decimal,
     exact_mean,
     exact_sum,
-    round_exact_sum,
     round_half_up_ratio,
 )
 
@@ -68,19 +67,45 @@ def hourly_demand(silver: DataFrame) -> DataFrame:
     return finish_hourly_demand(hourly_demand_partials(silver))
 
 
+VENDOR_KEYS = ("pickup_date", "vendor_id")
+
+
+def driver_performance_partials(silver: DataFrame) -> DataFrame:
+    """Per (pickup_date, vendor_id): the exact sums and counts vendor performance is finished from."""
+    total, dist, tip = exact_decimal("total_amount"), exact_decimal("trip_distance"), exact_decimal("tip_amount")
+    pax = F.col("passenger_count").cast("decimal(20,0)")
+    return silver.groupBy(*VENDOR_KEYS).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(total).alias("revenue_sum"),
+        F.count(total).alias("revenue_n"),
+        F.sum(dist).alias("distance_sum"),
+        F.count(dist).alias("distance_n"),
+        F.sum(tip).alias("tip_sum"),
+        F.count(tip).alias("tip_n"),
+        F.sum(pax).alias("passenger_sum"),
+        F.count(pax).alias("passenger_n"),
+    )
+
+
+def finish_driver_performance(partials: DataFrame) -> DataFrame:
+    """Vendor performance columns from ``driver_performance_partials``."""
+    return partials.select(
+        *VENDOR_KEYS,
+        "total_trips",
+        F.round(F.col("revenue_sum"), 2).cast("double").alias("total_revenue"),
+        round_half_up_ratio(F.col("revenue_sum"), F.col("revenue_n"), 2).alias("avg_revenue_per_trip"),
+        round_half_up_ratio(F.col("distance_sum"), F.col("distance_n"), 2).alias("avg_trip_distance"),
+        round_half_up_ratio(F.col("tip_sum"), F.col("tip_n"), 2).alias("avg_tip_amount"),
+        round_half_up_ratio(F.col("passenger_sum"), F.col("passenger_n"), 2).alias("avg_passenger_count"),
+    )
+
+
 def driver_performance(silver: DataFrame) -> DataFrame:
     """Per (pickup_date, vendor_id): trips, revenue, revenue per trip, mean distance, tip, passengers.
 
     The grain is the vendor: trips carry no driver identifier.
     """
-    return silver.groupBy("pickup_date", "vendor_id").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        round_exact_sum("total_amount").alias("total_revenue"),
-        exact_mean("total_amount").alias("avg_revenue_per_trip"),
-        exact_mean("trip_distance").alias("avg_trip_distance"),
-        exact_mean("tip_amount").alias("avg_tip_amount"),
-        exact_mean("passenger_count").alias("avg_passenger_count"),
-    )
+    return finish_driver_performance(driver_performance_partials(silver))
 
 
 def fare_baseline_value(silver: DataFrame, accuracy: int = config.QUANTILE_ACCURACY):

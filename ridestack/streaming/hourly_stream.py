@@ -1,58 +1,14 @@
-"""Hourly demand maintained continuously from arriving trip records.
+"""Hourly demand per date, hour and borough, maintained continuously from arriving trips.
 
-A streaming aggregation keeps, per (pickup_date, pickup_hour, pickup_borough),
-the exact sums and counts hourly demand is finished from. There is no
-watermark: a trip landing days or a year after pickup still updates its
-hour, and the state stays small because it holds one row per hour and
-borough, not per trip.
-
-Each micro-batch emits only the groups it changed (update mode, with
-absolute values), and ``foreachBatch`` upserts them into the stored table by
-rewriting only the partitions they touch. The table holds hourly aggregates,
-a few hundred rows per day whatever the trip volume, so it is partitioned by
-month of pickup: a late trip rewrites one small month instead of the table
-being split into one tiny file per day. Replaying a batch
-after a failure writes the same values again, so the table is exactly-once
-even though the sink is at-least-once; progress and state live in the
-checkpoint, so a restart neither loses nor double-counts rows.
+See ``ridestack.streaming.gold_stream`` for how the state, the late rows and
+the partition upserts work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
-
-from ridestack.operators import marts, quality
-from ridestack.schema import HOURLY_DEMAND_SCHEMA, TRIP_RECORD_SCHEMA
-from ridestack.sources import layers
-from ridestack.sources.workspace import ensure_checkpoint_dir
-from ridestack.streaming.silver_stream import enriched_stream
-
-
-MONTH_COLUMN = "pickup_month_start"
-STORED_SCHEMA = StructType(HOURLY_DEMAND_SCHEMA.fields + [StructField(MONTH_COLUMN, DateType(), True)])
-
-
-def _upsert_batch(target_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = (
-            marts.finish_hourly_demand(batch)
-            .withColumn(MONTH_COLUMN, F.trunc("pickup_date", "month"))
-            .persist()
-        )
-        try:
-            layers.upsert_partitions(
-                spark,
-                updates,
-                target_path,
-                STORED_SCHEMA,
-                marts.HOURLY_KEYS,
-                (MONTH_COLUMN,),
-            )
-        finally:
-            updates.unpersist()
+from pyspark.sql.types import StructType
 
-    return write
+from ridestack.schema import TRIP_RECORD_SCHEMA
+from ridestack.streaming.gold_stream import HOURLY_DEMAND, read_gold_table, start_gold_stream, update_gold_table
 
 
 def start_hourly_demand(
@@ -64,18 +20,9 @@ def start_hourly_demand(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the streaming hourly demand query; returns the ``StreamingQuery``."""
-    ensure_checkpoint_dir(spark)
-    valid = quality.valid_trips(enriched_stream(spark, bronze_path, bronze_schema, max_files_per_trigger))
-    writer = (
-        marts.hourly_demand_partials(valid)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_upsert_batch(target_path))
+    return start_gold_stream(
+        spark, HOURLY_DEMAND, bronze_path, target_path, checkpoint_path, bronze_schema, max_files_per_trigger, available_now
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
 
 def update_hourly_demand(
@@ -86,14 +33,8 @@ def update_hourly_demand(
     bronze_schema: StructType = TRIP_RECORD_SCHEMA,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Fold every bronze file not yet processed into the stored hourly demand, then return."""
-    q = start_hourly_demand(spark, bronze_path, target_path, checkpoint_path, bronze_schema, max_files_per_trigger)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    update_gold_table(spark, HOURLY_DEMAND, bronze_path, target_path, checkpoint_path, bronze_schema, max_files_per_trigger)
 
 
 def read_hourly_demand(spark: SparkSession, target_path: str) -> DataFrame:
-    """The maintained hourly demand, with the hourly demand columns."""
-    stored = layers.read_layer_or_empty(spark, target_path, STORED_SCHEMA)
-    return stored.select(*HOURLY_DEMAND_SCHEMA.fieldNames())
+    return read_gold_table(spark, HOURLY_DEMAND, target_path)

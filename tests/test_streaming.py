@@ -79,3 +79,16 @@ def test_late_row_updates_its_hour(spark, scratch):
     assert rows[dt.date(2024, 3, 20)]["trip_count"] == 1
     hourly_stream.update_hourly_demand(spark, bronze, target, ckpt)
     assert hourly_stream.read_hourly_demand(spark, target).count() == 2
+
+
+def test_streaming_vendor_performance_equals_batch(spark, data_dir, scratch):
+    from ridestack.streaming import gold_stream
+
+    folder = f"{data_dir}/sf0.001"
+    bronze, target, ckpt = f"{scratch}/bronze", f"{scratch}/vendors", f"{scratch}/ckpt"
+    table = gold_stream.VENDOR_PERFORMANCE
+    for drop in drops(spark, folder):
+        drop.write.mode("append").parquet(bronze)
+        gold_stream.update_gold_table(spark, table, bronze, target, ckpt)
+    got = gold_stream.read_gold_table(spark, table, target)
+    assert same(got, reports.driver_performance_report(spark, folder))
