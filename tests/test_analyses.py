@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridestack import reports
@@ -122,3 +123,19 @@ def test_analyses_run_by_table_name(spark, data_dir):
     assert rows["fare_features"] == reports.fare_features_report(spark, folder).count()
     assert rows["busiest_pickup_zones"] == reports.busiest_pickup_zones_report(spark, folder, as_of=AS_OF).count()
     assert set(rows) == {"busiest_pickup_zones", "revenue_by_time_of_day", "duration_distribution", "fare_features", "demand_forecast_features"}
+
+
+PLAN_REPORTS = [
+    name
+    for name in reports.__all__
+    if name.endswith("_report") and name not in ("fare_model_report", "demand_forecast_model_report",
+                                                  "rejection_rate_gate_report", "layer_reconciliation_report")
+]
+
+
+@pytest.mark.parametrize("name", PLAN_REPORTS)
+def test_no_python_in_any_report_plan(spark, data_dir, name):
+    fn = getattr(reports, name)
+    kwargs = {"as_of": AS_OF} if "as_of" in fn.__code__.co_varnames else {}
+    plan = plan_of(fn(spark, f"{data_dir}/sf0.001", **kwargs))
+    assert not any(k in plan for k in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"))
