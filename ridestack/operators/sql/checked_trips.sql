@@ -1,4 +1,4 @@
--- Enriched trips with the validity verdict: every rule must hold and a NULL fails.
+-- Enriched trips with their validity flag: every rule must hold and a NULL fails.
 SELECT *,
   COALESCE(
     isfinite(fare_amount) AND fare_amount > 0
