@@ -40,10 +40,12 @@ MIN_SILVER_RATIO = 0.90
 # Payment codes that count as allowed, exact text.
 ALLOWED_PAYMENT_TYPES = ("1", "2", "3", "4", "5", "6", "CRD", "CSH", "DIS", "NOC")
 
-# Surge multiplier cap and the relative accuracy of approximate quantiles
-# (rank error at most n / accuracy).
+# Surge multiplier cap.
 SURGE_CAP = 3.0
-QUANTILE_ACCURACY = 10000
+# Accuracy of the approximate quantile sketches. Reports promise a rank error
+# of at most n / 10,000; Spark's sketch can exceed its nominal 1 / accuracy
+# after partial sketches are merged, so the sketches run ten times tighter.
+QUANTILE_ACCURACY = 100000
 
 # Look-back windows of the analyses, in days (inclusive lower bound).
 BUSIEST_ZONES_DAYS = 30
