@@ -145,3 +145,16 @@ def test_results_ignore_input_partitioning(spark, data_dir):
     s1 = marts.surge_analysis(silver).select("pickup_hour", "day_type", "trip_count", "avg_fare")
     s2 = marts.surge_analysis(shuffled).select("pickup_hour", "day_type", "trip_count", "avg_fare")
     assert s1.exceptAll(s2).count() == 0
+
+
+def test_surge_medians_within_rank_bound_at_larger_scale(spark, data_dir):
+    silver = reports.silver(spark, f"{data_dir}/sf0.1")
+    groups = {}
+    for r in silver.select("pickup_hour", "day_type", "time_of_day", "fare_amount").collect():
+        groups.setdefault((r[0], r[1], r[2]), []).append(r[3])
+    for s in marts.surge_analysis(silver).collect():
+        fares = sorted(groups[(s["pickup_hour"], s["day_type"], s["time_of_day"])])
+        n = len(fares)
+        target = -(-n // 2)
+        ranks = [i + 1 for i, f in enumerate(fares) if round(f, 2) == s["median_fare_approx"]]
+        assert ranks and min(abs(r - target) for r in ranks) <= n / 10000
