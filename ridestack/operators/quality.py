@@ -251,7 +251,8 @@ def late_arrival_lag(enriched: DataFrame) -> DataFrame:
 
     Shows how far back late data reaches, which sizes the partitions a
     refresh must rewrite. Negative lags are trips stamped after they arrived
-    (a device clock running ahead).
+    (a device clock running ahead). The share's total is a window over the
+    aggregated rows, one per distinct lag, a set bounded by the calendar.
     """
     valid = enriched.where(valid_condition())
     lag = F.datediff(F.to_date("arrived_at"), F.col("pickup_date"))
