@@ -111,11 +111,11 @@ def rejected_trips(enriched: DataFrame, on_unknown: str = "reject") -> DataFrame
     ``on_unknown="drop"`` keeps only rows with a definite failure; rows whose
     only problem is a NULL fare, distance or coordinate are then in neither set.
     """
-    cond = valid_condition()
     if on_unknown == "reject":
-        return enriched.where(~F.coalesce(cond, F.lit(False)))
+        return enriched.where(~F.coalesce(_valid_filter(), F.lit(False)))
     if on_unknown == "drop":
-        return enriched.where(~cond)
+        # Three-valued: the NULL-time rules are the definite failures here, so all rules stay.
+        return enriched.where(~valid_condition())
     raise ValueError(f"on_unknown must be 'reject' or 'drop', not {on_unknown!r}")
 
 
@@ -147,7 +147,7 @@ def rejection_rate_report(enriched: DataFrame, max_rate: float = config.MAX_REJE
     """
     counts = enriched.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(~F.coalesce(valid_condition(), F.lit(False))).alias("rejected_rows"),
+        F.count_if(~F.coalesce(_valid_filter(), F.lit(False))).alias("rejected_rows"),
     )
     rate = F.coalesce(
         F.try_divide(F.col("rejected_rows").cast("double"), F.col("total_rows").cast("double")),
@@ -235,7 +235,7 @@ def source_file_quality(enriched: DataFrame) -> DataFrame:
     Points at the landing files behind a rising rejection rate. One grouped
     aggregate; a file is one group, combined map-side before the shuffle.
     """
-    rejected = ~F.coalesce(valid_condition(), F.lit(False))
+    rejected = ~F.coalesce(_valid_filter(), F.lit(False))
     out = enriched.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(rejected).alias("rejected_rows"),
@@ -254,7 +254,7 @@ def late_arrival_lag(enriched: DataFrame) -> DataFrame:
     (a device clock running ahead). The share's total is a window over the
     aggregated rows, one per distinct lag, a set bounded by the calendar.
     """
-    valid = enriched.where(valid_condition())
+    valid = enriched.where(_valid_filter())
     lag = F.datediff(F.to_date("arrived_at"), F.col("pickup_date"))
     per = valid.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("trips"))
     return per.withColumn(
