@@ -68,10 +68,14 @@ def refresh_partitions(
     )
     paths = gold_paths(gold_base)
     layers.write_partitioned(
-        marts.hourly_demand(touched), paths["hourly_demand"], layers.GOLD_PARTITIONS, dynamic=True
+        marts.hourly_demand(touched), paths["hourly_demand"], layers.GOLD_PARTITIONS, dynamic=True, rebalance=True
     )
     layers.write_partitioned(
-        marts.driver_performance(touched), paths["driver_performance"], layers.GOLD_PARTITIONS, dynamic=True
+        marts.driver_performance(touched),
+        paths["driver_performance"],
+        layers.GOLD_PARTITIONS,
+        dynamic=True,
+        rebalance=True,
     )
     write_surge(silver, paths["surge_analysis"])
 

@@ -5,10 +5,13 @@ pickup_month), the two daily gold tables by pickup_date, surge and quarantine
 are unpartitioned. Every read uses the declared schema, so an empty layer
 still reads back with its columns.
 
-Writes ask Spark to *rebalance* rows on the partition columns first: adaptive
-execution then cuts each output partition into evenly sized tasks, so a busy
-month is spread over many files instead of one task, and a quiet month does
-not become hundreds of tiny files.
+Silver is written straight from the tasks that enrich bronze, with no extra
+shuffle: bronze splits hold trips that arrived together, whose pickups fall in
+one or two months, so each task writes a few files of about its split's size.
+Gold tables are small aggregates; before writing them Spark is asked to
+*rebalance* rows on the partition columns, a cheap shuffle of aggregated rows
+after which adaptive execution writes one evenly sized file per date instead
+of one per task and date.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +37,23 @@ def check_distinct_paths(**paths: str) -> None:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partitions: tuple[str, ...], mode: str = "overwrite", dynamic: bool = False
+    df: DataFrame,
+    path: str,
+    partitions: tuple[str, ...],
+    mode: str = "overwrite",
+    dynamic: bool = False,
+    rebalance: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``partitions``.
 
     ``dynamic=True`` with ``mode="overwrite"`` replaces only the partitions
-    present in ``df`` and leaves all others as they were.
+    present in ``df`` and leaves all others as they were. ``rebalance=True``
+    shuffles rows on the partition columns first; use it for small aggregated
+    tables, not for trip-level layers, where it would shuffle all the data.
     """
+    out = df.hint("rebalance", *partitions) if rebalance else df
     (
-        df.hint("rebalance", *partitions)
-        .write.mode(mode)
+        out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(*partitions)
         .parquet(path)
@@ -108,4 +118,4 @@ def upsert_partitions(
     cond = [in_touched[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
     kept = in_touched.join(upd_keys, cond, "left_anti")
     merged = kept.unionByName(updates.select(*schema.fieldNames())).checkpoint()
-    write_partitioned(merged, path, partitions, dynamic=True)
+    write_partitioned(merged, path, partitions, dynamic=True, rebalance=True)
