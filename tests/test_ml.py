@@ -27,3 +27,29 @@ def test_demand_forecast_one_row_per_series(spark, data_dir):
     hourly = reports.hourly_demand_report(spark, folder)
     assert len(rows) == hourly.select("pickup_hour", "pickup_borough").distinct().count()
     assert all(r["predicted_trips"] >= 0 and r["forecast_date"] == r["last_date"] + dt.timedelta(days=1) for r in rows)
+
+
+def test_demand_model_beats_baselines_on_held_out_dates(spark, data_dir):
+    from ridestack.ml import demand_model
+    from ridestack.operators import marts, timeseries
+
+    daily = timeseries.daily_trips_from_hourly(marts.hourly_demand(reports.silver(spark, f"{data_dir}/sf0.01")))
+    r = demand_model.backtest(daily).first()
+    assert r["rows"] > 0
+    assert r["mae"] < r["rolling_mean_mae"] and r["mae"] < r["zero_mae"]
+
+
+def test_next_day_label_is_zero_after_a_gap(spark):
+    import datetime as dt
+
+    from ridestack.ml import demand_model
+
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 5)]
+    daily = spark.createDataFrame(
+        [(d, 8, "Queens", c) for d, c in zip(days, [3, 4, 9])],
+        "pickup_date date, pickup_hour int, pickup_borough string, daily_trips long",
+    )
+    rows = {r["pickup_date"]: r for r in demand_model.labelled_features(daily).collect()}
+    assert rows[days[0]]["next_day_trips"] == 4.0
+    assert rows[days[1]]["next_day_trips"] == 0.0
+    assert rows[days[2]]["next_day_trips"] is None and rows[days[2]]["is_latest"]
