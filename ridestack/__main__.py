@@ -5,6 +5,9 @@
     python -m ridestack silver  --bronze BRONZE --silver SILVER --quarantine QUARANTINE [--layout bronze|records]
     python -m ridestack gold    --silver SILVER --gold GOLD [--layout bronze|records]
     python -m ridestack daily   --landing LANDING --lake LAKE_ROOT
+    python -m ridestack refresh --new NEW_BRONZE --silver SILVER --quarantine QUARANTINE --gold GOLD [--layout ...]
+    python -m ridestack stream-silver --bronze BRONZE --root STREAM_ROOT [--layout bronze|records]
+    python -m ridestack stream-gold --bronze BRONZE --target TABLE --checkpoint CKPT --table hourly_demand|driver_performance
 
 Each command builds its own session (UTC, adaptive execution); on a cluster
 launch it with spark-submit so the cluster's settings apply.
@@ -51,6 +54,25 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--landing", required=True)
     daily.add_argument("--lake", required=True)
     daily.add_argument("--format", default="csv", choices=("csv", "json"))
+
+    refresh = sub.add_parser("refresh", help="fold newly arrived bronze rows into stored silver and gold")
+    refresh.add_argument("--new", required=True)
+    refresh.add_argument("--silver", required=True)
+    refresh.add_argument("--quarantine", required=True)
+    refresh.add_argument("--gold", required=True)
+    refresh.add_argument("--layout", default="bronze", choices=tuple(LAYOUTS))
+
+    ssilver = sub.add_parser("stream-silver", help="append newly committed bronze rows to silver and quarantine")
+    ssilver.add_argument("--bronze", required=True)
+    ssilver.add_argument("--root", required=True)
+    ssilver.add_argument("--layout", default="bronze", choices=tuple(LAYOUTS))
+
+    sgold = sub.add_parser("stream-gold", help="fold newly committed bronze rows into a maintained gold table")
+    sgold.add_argument("--bronze", required=True)
+    sgold.add_argument("--target", required=True)
+    sgold.add_argument("--checkpoint", required=True)
+    sgold.add_argument("--table", default="hourly_demand", choices=("hourly_demand", "driver_performance"))
+    sgold.add_argument("--layout", default="bronze", choices=tuple(LAYOUTS))
     return p
 
 
@@ -82,6 +104,22 @@ def main(argv: list[str] | None = None) -> int:
             from ridestack.plans.daily_refresh import LakeLayout, run_daily
 
             run_daily(spark, LakeLayout.under(args.lake, args.landing), fmt=args.format)
+        elif args.command == "refresh":
+            from ridestack.plans.late_refresh import refresh_partitions
+
+            new = spark.read.schema(LAYOUTS[args.layout]).parquet(args.new)
+            refresh_partitions(spark, new, args.silver, args.quarantine, args.gold, LAYOUTS[args.layout])
+        elif args.command == "stream-silver":
+            from ridestack.streaming.silver_stream import SilverStreamPaths, append_silver
+
+            append_silver(spark, args.bronze, SilverStreamPaths.under(args.root), LAYOUTS[args.layout])
+        elif args.command == "stream-gold":
+            from ridestack.streaming import gold_stream
+
+            table = gold_stream.HOURLY_DEMAND if args.table == "hourly_demand" else gold_stream.VENDOR_PERFORMANCE
+            gold_stream.update_gold_table(
+                spark, table, args.bronze, args.target, args.checkpoint, LAYOUTS[args.layout]
+            )
     finally:
         spark.stop()
     return 0

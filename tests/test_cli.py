@@ -26,3 +26,16 @@ def test_quarantine_path_equal_to_silver_is_refused(data_dir, scratch):
     bronze = f"{data_dir}/sf0.001/trip_records.parquet"
     out = run("silver", "--bronze", bronze, "--silver", f"{scratch}/s", "--quarantine", f"{scratch}/s", "--layout", "records")
     assert out.returncode != 0 and "overlaps" in out.stderr
+
+
+def test_stream_gold_from_the_command_line(data_dir, scratch):
+    import shutil
+
+    # A stream reads a folder of committed files, so the table is placed in one.
+    bronze = f"{scratch}/bronze"
+    os.makedirs(bronze)
+    shutil.copy(f"{data_dir}/sf0.001/trip_records.parquet", f"{bronze}/part-0.parquet")
+    out = run("stream-gold", "--bronze", bronze, "--target", f"{scratch}/hourly", "--checkpoint", f"{scratch}/ckpt",
+              "--layout", "records")
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert any(p.startswith("pickup_month_start=") for p in os.listdir(f"{scratch}/hourly"))
