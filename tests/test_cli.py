@@ -39,3 +39,28 @@ def test_stream_gold_from_the_command_line(data_dir, scratch):
               "--layout", "records")
     assert out.returncode == 0, out.stderr[-2000:]
     assert any(p.startswith("pickup_month_start=") for p in os.listdir(f"{scratch}/hourly"))
+
+
+def test_late_refresh_from_the_command_line(spark, data_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ridestack import reports
+    from ridestack.plans.gold_job import read_gold, run_gold
+    from ridestack.plans.silver_job import read_silver, run_silver
+    from ridestack.schema import TRIP_RECORD_SCHEMA
+    from ridestack.sources import tables
+
+    folder = f"{data_dir}/sf0.001"
+    records = tables.trip_records(spark, folder)
+    late = F.col("arrived_at") >= F.lit(dt.datetime(2024, 4, 1))
+    records.where(late).write.parquet(f"{scratch}/arrivals")
+    run_silver(spark, records.where(~late), f"{scratch}/silver", f"{scratch}/quarantine")
+    run_gold(spark, read_silver(spark, f"{scratch}/silver", TRIP_RECORD_SCHEMA), f"{scratch}/gold")
+    out = run("refresh", "--new", f"{scratch}/arrivals", "--silver", f"{scratch}/silver",
+              "--quarantine", f"{scratch}/quarantine", "--gold", f"{scratch}/gold", "--layout", "records")
+    assert out.returncode == 0, out.stderr[-2000:]
+    got = read_gold(spark, f"{scratch}/gold")["hourly_demand"]
+    full = reports.hourly_demand_report(spark, folder)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
