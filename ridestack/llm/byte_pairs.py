@@ -30,8 +30,8 @@ _WHITE_SPACE = [
 #: Letters after an apostrophe that make one piece with it.
 _CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
 _NONE = np.int32(np.iinfo(np.int32).max)
-#: The table of known pieces starts anew beyond so many entries (about 30 bytes each).
-MAX_KNOWN = 4_000_000
+#: The table of known pieces starts anew beyond so many entries (about 70 bytes each).
+MAX_KNOWN = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -121,7 +121,7 @@ class NumberTable:
 
 
 class BytePairCodec:
-    """Encodes slices of text into token ids and ids back into bytes.
+    """Encodes slices of text into token ids.
 
     ``tokens`` has the bytes of each id, ``merges`` maps a pair of ids to its
     rank, and ``merged`` the id that each rank makes. With ``whole_pieces`` a
@@ -254,19 +254,22 @@ class BytePairCodec:
         ids = self.pool[np.repeat(begin - (ends - counts), counts) + np.arange(total)]
         return ids, np.append(0, ends)[pieces.first]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+@lru_cache(maxsize=2)
+def tokens_from_ranks(path: str) -> list[bytes]:
+    """The bytes of each id of a rank file: a line for each token, its bytes in base64 and its rank."""
+    with open(path, "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
 
 
 @lru_cache(maxsize=2)
 def codec_from_ranks(path: str) -> BytePairCodec:
-    """Codec of a rank file: a line for each token, its bytes in base64 and its rank."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    tokens = [b""] * (max(ranks.values()) + 1)
+    """Codec of a rank file; any two tokens merge whose bytes together are a token."""
+    tokens = tokens_from_ranks(path)
+    ranks = {token: rank for rank, token in enumerate(tokens) if token}
     merges = {}
     for token, rank in ranks.items():
-        tokens[rank] = token
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:

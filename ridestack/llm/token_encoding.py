@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ridestack.llm.byte_pairs import codec_from_ranks
+from ridestack.llm.byte_pairs import codec_from_ranks, tokens_from_ranks
 from ridestack.llm.frames import map_texts
 
 #: Larger slices share more merges between their pieces.
-ENCODE_SLICE_BYTES = 8 << 20
+ENCODE_SLICE_BYTES = 4 << 20
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -34,11 +34,11 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that ``token_ids`` stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_from_ranks(ranks_path)
+        token = tokens_from_ranks(ranks_path).__getitem__
         for batch in batches:
             lists = batch.column("token_ids")
             bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-            texts = pa.array([codec.decode(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            texts = pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != "decoded")
