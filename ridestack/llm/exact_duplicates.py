@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.frames import map_texts
+from ridestack.llm.frames import broadcast_if_small, map_texts
 from ridestack.llm.texts import lower_ascii
 
 #: Entries of a task's own index before it passes them on and starts anew.
@@ -166,4 +166,4 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, all columns unchanged; rows without ``doc_id`` always stay."""
     dropped = exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,20 @@ def as_array(column: object) -> pa.Array:
 def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow join side for broadcast after counting it; a larger one joins by shuffle."""
     return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows of equal ``key``, one table each, from batches sorted by that key; groups must fit in memory."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        if not len(keys):
+            continue
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(bounds, bounds[1:]):
+            if rest and rest[0].column(key)[0].as_py() != keys[a]:
+                yield pa.Table.from_batches(rest).combine_chunks()
+                rest = []
+            rest.append(batch.slice(a, b - a))
+    if rest:
+        yield pa.Table.from_batches(rest).combine_chunks()

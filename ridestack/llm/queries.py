@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import credentials, exact_duplicates, packing, token_encoding, url_rules
+from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, repeated_passages, token_encoding, url_rules
 from ridestack.sources.tables import read_table
 
 #: URL rules as host and path, each with its verdict.
@@ -29,6 +29,12 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many lie in repeated passages, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
@@ -72,6 +78,11 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, and whether it is the one kept."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that is kept of all with an equal text."""
     return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents")).select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ import pyarrow as pa
 #: Texts are taken in slices of about so many bytes, which bounds the arrays made from them.
 SLICE_BYTES = 2 << 20
 
+#: Odd, so that it has an inverse modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -112,3 +116,24 @@ def word_hashes(data: np.ndarray, words: Words, seed: int = 0) -> np.ndarray:
         done += 8
         longer = longer[length[longer] > done]
     return hashes
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse, modulo 2 ** 64."""
+    powers = np.full(size, _BASE, dtype=np.uint64)
+    inverses = np.full(size, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
+    powers[0] = inverses[0] = 1
+    return np.multiply.accumulate(powers), np.multiply.accumulate(inverses)
+
+
+class SequenceHashes:
+    """Hashes of any word sequence ``[start, end)`` of a slice."""
+
+    def __init__(self, hashes: np.ndarray):
+        powers, self.inverses = _powers(1 << int(len(hashes)).bit_length())
+        self.sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+        np.cumsum(hashes * powers[: len(hashes)], out=self.sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.inverses[start] + (end - start).astype(np.uint64))

@@ -18,6 +18,7 @@ from ridestack.llm.frames import map_texts
 
 #: Larger slices share more merges between their pieces.
 ENCODE_SLICE_BYTES = 4 << 20
+DECODE_ROWS = 500
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -35,9 +36,9 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = tokens_from_ranks(ranks_path).__getitem__
-        for batch in batches:
+        for batch in (whole.slice(row, DECODE_ROWS) for whole in batches for row in range(0, whole.num_rows, DECODE_ROWS)):
             lists = batch.column("token_ids")
-            bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy()  # the bounds count from the whole batch
             texts = pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
