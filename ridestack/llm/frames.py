@@ -20,11 +20,14 @@ def map_texts(
     function: Callable[[pa.Array, TextSlice], dict[str, object]],
     schema: str,
     slice_bytes: int = SLICE_BYTES,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Apply ``function(ids, slice)`` to slices of whole texts; it returns columns of ``schema`` by name.
 
     Needs ``doc_id`` (cast to long) and ``text``. Slices hold about
     ``slice_bytes`` of text, so memory does not grow with the partition.
+    Columns in ``carry`` are added unchanged, for functions that return a row
+    for each text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,9 +35,11 @@ def map_texts(
             for part in text_slices(batch.column(1), slice_bytes):
                 ids = batch.column(0).slice(part.first_row, part.rows)
                 columns = function(ids, part)
+                columns |= {name: batch.column(name).slice(part.first_row, part.rows) for name in carry}
                 yield pa.RecordBatch.from_arrays([as_array(c) for c in columns.values()], names=list(columns))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carry)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry).mapInArrow(run, schema)
 
 
 def as_array(column: object) -> pa.Array:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, repeated_passages, token_encoding, url_rules
+from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, quality_rules, repeated_passages, token_encoding, url_rules
 from ridestack.sources.tables import read_table
 
 #: URL rules as host and path, each with its verdict.
@@ -78,6 +78,13 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality_rules.apply_quality_rules(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one kept."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
