@@ -176,6 +176,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("places"), (F.min("stretch") == F.max("stretch")).alias("settled"))
         .where("places > 1")
         .select("key", "settled")
+        .checkpoint()
     )
     ties = (
         stretches.select("doc_id", "at", "key")
@@ -189,7 +190,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     )
     unsettled = ties.where("size(ats) > 0").select("doc_id", "ats")
     windows = _single_windows(keyed, broadcast_if_small(unsettled, MAX_BROADCAST_DOCS)).checkpoint()
-    repeated = windows.groupBy("window", "key").count().where("count > 1").drop("count")
+    repeated = windows.groupBy("window", "key").count().where("count > 1").drop("count").checkpoint()
     starts = windows.join(repeated, ["window", "key"]).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return ties.select("doc_id", "settled").join(starts, "doc_id", "left")
 
