@@ -208,14 +208,8 @@ def learn_formats(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict[str
     return formats
 
 
-def find_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = None) -> DataFrame:
-    """``doc_id`` and ``spans`` (start, end, kind; in code points, end exclusive) of every whole text.
-
-    Pattern spans are always there; candidates apart from them that fit a
-    learned format get kind ``format``. NULL and empty texts have no spans,
-    and repeated rows get equal ones. ``formats`` are learned from ``docs``
-    unless given.
-    """
+def _finder(docs: DataFrame, formats: dict[str, FormatAutomaton] | None) -> Callable[[bytes], list[tuple[int, int, str]]]:
+    """What finds all spans of a text, in bytes."""
     automata = list((learn_formats(docs) if formats is None else formats).values())
 
     def find(text: bytes) -> list[tuple[int, int, str]]:
@@ -227,4 +221,34 @@ def find_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None
                 spans.append((start, end, LEARNED))
         return spans
 
-    return _span_table(docs, find)
+    return find
+
+
+def find_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = None) -> DataFrame:
+    """``doc_id`` and ``spans`` (start, end, kind; in code points, end exclusive) of every whole text.
+
+    Pattern spans are always there; candidates apart from them that fit a
+    learned format get kind ``format``. NULL and empty texts have no spans,
+    and repeated rows get equal ones. ``formats`` are learned from ``docs``
+    unless given.
+    """
+    return _span_table(docs, _finder(docs, formats))
+
+
+def redact_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = None) -> DataFrame:
+    """All rows and columns, with every credential in ``text`` replaced by its kind in brackets; NULL becomes empty."""
+    find = _finder(docs, formats)
+
+    def redact(ids: pa.Array, part: TextSlice) -> dict[str, object]:
+        texts = []
+        for row in range(part.rows):
+            text, pieces, at = part.text(row), [], 0
+            for start, end, kind in sorted(find(text)):
+                if end > at:
+                    pieces += [text[at : max(start, at)], b"" if start < at else f"[{kind}]".encode()]
+                    at = end
+            texts.append(b"".join([*pieces, text[at:]]).decode("utf-8"))
+        return {"doc_id": ids, "text": pa.array(texts, pa.string())}
+
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    return map_texts(docs, redact, "doc_id long, text string", carry=others).select(*docs.columns)

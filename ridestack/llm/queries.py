@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, quality_rules, repeated_passages, token_encoding, url_rules
+from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, quality_classifier, quality_rules
+from ridestack.llm import repeated_passages, token_encoding, toxicity, url_rules
 from ridestack.sources.tables import read_table
+from ridestack.sources.workspace import ensure_checkpoint_dir
 
 #: URL rules as host and path, each with its verdict.
 URL_RULES = [
@@ -29,15 +31,36 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return read_table(spark, folder, "documents")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under the model of documents labelled good, and whether it is kept."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return quality_classifier.classify_quality(_documents(spark, folder), trusted)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = _documents(spark, folder)
+    network = toxicity.train_network(*toxicity.labelled_sample(documents, read_table(spark, folder, "labels").where(~held_out)))
+    return toxicity.score_toxicity(documents, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many lie in repeated passages, and a digest of the rest."""
-    kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    kept = repeated_passages.remove_repeated_passages(_documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    pieces = packing.pack_documents(read_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.pack_documents(_documents(spark, folder), _tokenizer_file("byte_bpe_50k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -46,7 +69,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of what they decode to."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = token_encoding.encode_documents(read_table(spark, folder, "documents"), ranks)
+    encoded = token_encoding.encode_documents(_documents(spark, folder), ranks)
     return token_encoding.decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -64,7 +87,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by pattern, a digest of the pattern spans, and all spans."""
-    found = credentials.find_credentials(read_table(spark, folder, "documents"))
+    found = credentials.find_credentials(_documents(spark, folder))
     listed = "array_join(transform({}, x -> x.kind || ':' || x.start || ':' || x.end), ',')"
     by_pattern = f"filter(spans, x -> x.kind != '{credentials.LEARNED}')"
     return found.select(
@@ -80,18 +103,18 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    return quality_rules.apply_quality_rules(read_table(spark, folder, "documents")).select(
+    return quality_rules.apply_quality_rules(_documents(spark, folder)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one kept."""
-    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_documents(spark, folder))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that is kept of all with an equal text."""
-    return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents")).select(
+    return exact_duplicates.exact_duplicates(_documents(spark, folder)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 #: Texts are taken in slices of about so many bytes, which bounds the arrays made from them.
 SLICE_BYTES = 2 << 20
+#: No slice has more rows than this, so row numbers fit in 16 bits.
+SLICE_ROWS = 1 << 16
 
 #: Odd, so that it has an inverse modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
@@ -65,7 +67,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     row = 0
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1
-        stop = min(max(stop, row + 1), len(column))
+        stop = min(max(stop, row + 1), row + SLICE_ROWS, len(column))
         yield TextSlice(row, offsets[row : stop + 1] - offsets[row], data[offsets[row] : offsets[stop]])
         row = stop
 

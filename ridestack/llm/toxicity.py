@@ -212,6 +212,7 @@ def train_network(texts: list[str], labels: list[int], seed: int = 1) -> Toxicit
     windows at random, the most suspicious ones and later the worst mistakes.
     """
     rng, network = np.random.default_rng(seed), ToxicityNetwork(seed)
+    # One slice: the sample is far smaller than SLICE_ROWS.
     (part,) = text_slices(pa.array(texts, pa.large_string()), 1 << 40)
     table, toxic = word_table(part), np.array(labels) == 1
     row = np.repeat(np.arange(len(texts)), np.diff(table.first))
