@@ -173,18 +173,30 @@ def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _packed(arrays: list[np.ndarray]) -> bytes:
-    """Arrays of 64-bit keys, starts and sequences, then 32-bit places and counts, compressed."""
+    """Arrays of 64-bit keys, starts and sequences, then 32-bit places and counts, compressed.
+
+    Places are stored as steps. The 32-bit numbers are mostly small, so their
+    bytes are stored lowest first for all numbers, then the next, and so on.
+    """
+    *wide, index, counts = arrays
+    steps = np.diff(index, prepend=np.uint32(0))
+    planes = [a.view(np.uint8).reshape(-1, 4).T for a in (steps, counts)]
     sizes = np.array([len(a) for a in arrays], dtype=np.int64)
-    raw = b"".join(a.tobytes() for a in [sizes, *arrays])
+    raw = b"".join(a.tobytes() for a in [sizes, *wide, *planes])
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> list[np.ndarray]:
     raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     sizes, at, arrays = np.frombuffer(raw, np.int64, 5), 40, []
-    for size, kind in zip(sizes, (np.int64, np.int64, np.uint64, np.uint32, np.uint32)):
+    for size, kind in zip(sizes, (np.int64, np.int64, np.uint64)):
         arrays.append(np.frombuffer(raw, kind, size, at))
-        at += arrays[-1].nbytes
+        at += 8 * size
+    for size in sizes[3:]:
+        planes = np.frombuffer(raw, np.uint8, 4 * size, at).reshape(4, size)
+        arrays.append(np.ascontiguousarray(planes.T).view("<u4").ravel())
+        at += 4 * size
+    arrays[3] = np.cumsum(arrays[3], dtype=np.uint32)
     return arrays
 
 

@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     documents = _documents(spark, folder)
-    network = toxicity.train_network(*toxicity.labelled_sample(documents, read_table(spark, folder, "labels").where(~held_out)))
+    network = toxicity.learn_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(documents, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

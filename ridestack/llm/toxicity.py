@@ -10,6 +10,8 @@ sample of labelled documents; Spark then scores every whole text.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,7 @@ from ridestack.llm.texts import TextSlice, find_words, lower_ascii, mix, text_sl
 #: Words in a window, and between the starts of two windows; neighbours overlap.
 WINDOW, STRIDE = 24, 16
 #: Labelled documents of each class that are learned from, at most.
-MAX_TOXIC, MAX_CLEAN = 2000, 4000
+MAX_TOXIC, MAX_CLEAN = 1500, 2500
 BUCKETS = 1 << 15
 EMBEDDING, HIDDEN = 8, 8
 GRAM = 4
@@ -106,10 +108,14 @@ class ToxicityNetwork:
 
     def vectors(self, table: WordTable) -> np.ndarray:
         """Input vector of each distinct word."""
-        w = self.weights
-        counts = np.diff(np.append(table.gram_first, len(table.grams)))[:, None]
-        grams = np.add.reduceat(w["grams"][table.grams], table.gram_first) / counts if len(counts) else w["grams"][:0]
-        return np.concatenate([w["words"][table.word_buckets], grams], axis=1).astype(np.float32)
+        bounds = np.append(table.gram_first, len(table.grams))
+        vectors = np.empty((len(table.word_buckets), 2 * EMBEDDING), np.float32)
+        vectors[:, :EMBEDDING] = self.weights["words"][table.word_buckets]
+        for a in range(0, len(vectors), 1 << 15):
+            own = bounds[a : a + (1 << 15) + 1]
+            grams = self.weights["grams"][table.grams[own[0] : own[-1]]]
+            vectors[a : a + len(own) - 1, EMBEDDING:] = np.add.reduceat(grams, own[:-1] - own[0]) / np.diff(own)[:, None]
+        return vectors
 
     def _read(self, projected: np.ndarray, way: int, trace: list | None) -> np.ndarray:
         """States after each step over ``projected`` inputs (steps, windows, gates), in the given direction."""
@@ -212,6 +218,9 @@ def train_network(texts: list[str], labels: list[int], seed: int = 1) -> Toxicit
     windows at random, the most suspicious ones and later the worst mistakes.
     """
     rng, network = np.random.default_rng(seed), ToxicityNetwork(seed)
+    if not texts:
+        network.weights["offset"][0] = -3.0
+        return network
     # One slice: the sample is far smaller than SLICE_ROWS.
     (part,) = text_slices(pa.array(texts, pa.large_string()), 1 << 40)
     table, toxic = word_table(part), np.array(labels) == 1
@@ -220,17 +229,21 @@ def train_network(texts: list[str], labels: list[int], seed: int = 1) -> Toxicit
         network.weights["offset"][0] = -3.0
         return network
 
-    def log_odds(word: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        """How typical each bucket is of toxic texts, by the number of texts that have it."""
-        pairs = np.unique(row[word] * BUCKETS + feature)
-        seen = [np.bincount(pairs[toxic[pairs // BUCKETS] == t] % BUCKETS, minlength=BUCKETS) for t in (True, False)]
-        return np.log((seen[0] + 0.1) / (toxic.sum() + 0.2)) - np.log((seen[1] + 0.1) / ((~toxic).sum() + 0.2))
-
+    # How many toxic and clean texts have each word and each character sequence, a few texts at a time.
     counts = np.diff(np.append(table.gram_first, len(table.grams)))
-    by_word = log_odds(np.arange(len(row)), table.word_buckets[table.index])
-    each = counts[table.index]
-    gram = np.repeat(table.gram_first[table.index] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-    by_gram = log_odds(np.repeat(np.arange(len(row)), each), table.grams[gram])
+    seen = np.zeros((2, 2, BUCKETS))
+    for a in range(0, len(texts), 200):
+        words = slice(table.first[a], table.first[min(a + 200, len(texts))])
+        own = table.index[words]
+        each = counts[own]
+        gram = np.repeat(table.gram_first[own] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        features = (row[words], table.word_buckets[own]), (np.repeat(row[words], each), table.grams[gram])
+        for kind, (text, bucket) in enumerate(features):
+            pairs = np.unique(text * BUCKETS + bucket)
+            for label in (0, 1):
+                seen[kind, label] += np.bincount(pairs[toxic[pairs // BUCKETS] == label] % BUCKETS, minlength=BUCKETS)
+    shares = np.log((seen + 0.1) / (np.array([(~toxic).sum(), toxic.sum()])[:, None] + 0.2))
+    by_word, by_gram = shares[:, 1] - shares[:, 0]
     # Rare buckets are typical of nothing: only what several texts share counts.
     network.weights["words"][:, 0] = np.clip(by_word, -2, 6) / 4
     network.weights["grams"][:, 0] = np.clip(by_gram, -2, 6) / 4
@@ -283,13 +296,26 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
     return map_texts(docs, score, "doc_id long, score double")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """Texts and labels to learn from: of each class those with the smallest hash of their ids."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityNetwork:
+    """Train on the labelled documents of each class with the smallest hashes of their ids.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are not used). One
+    Spark task holds the sample, which ``MAX_TOXIC`` and ``MAX_CLEAN`` bound,
+    and returns the weights.
+    """
     chosen = [
         labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for toxic, most in ((1, MAX_TOXIC), (0, MAX_CLEAN))
     ]
-    # At most MAX_TOXIC + MAX_CLEAN rows.
-    sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "text", "toxic")
-    rows = sorted(sample.collect(), key=lambda r: (r.doc_id, r.text or "", r.toxic))
-    return [r.text or "" for r in rows], [r.toxic for r in rows]
+    sample = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    sample = sample.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        network = train_network([text for _, text, _ in rows], [toxic for *_, toxic in rows])
+        weights = [pickle.dumps(network.weights)]
+        yield pa.RecordBatch.from_arrays([pa.array(weights, pa.binary())], names=["weights"])
+
+    network = ToxicityNetwork()
+    network.weights = pickle.loads(sample.repartition(1).mapInArrow(train, "weights binary").first().weights)
+    return network
