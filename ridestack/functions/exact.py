@@ -14,10 +14,10 @@ generation and aggregate partially before the shuffle like any ``sum``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type of a single measured value: ten places keep any cent or
-# sub-cent input exact, ten integer digits cover any plausible amount. Sums
-# widen to decimal(30, 10).
-VALUE_DECIMAL = "decimal(20,10)"
+# Decimal type of a single measured value or stored total: ten places keep any
+# cent or sub-cent input exact, 14 integer digits cover totals of a hundred
+# trillion. Sums widen to decimal(34, 10), which still leaves room to round.
+VALUE_DECIMAL = "decimal(24,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_decimal(col: Column | str) -> Column:
-    """The value at its shortest decimal form; NULL for NULL, NaN or infinity."""
+    """The value at its shortest decimal form; NULL for NULL, NaN, infinity and from 1e14 on."""
     return _col(col).try_cast(VALUE_DECIMAL)
 
 

@@ -39,7 +39,9 @@ def with_model_columns(features: DataFrame) -> DataFrame:
 
 
 def fare_pipeline(seed: int = 42, num_trees: int = 20, max_depth: int = 8) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -51,7 +53,7 @@ def fare_pipeline(seed: int = 42, num_trees: int = 20, max_depth: int = 8) -> Pi
     forest = RandomForestRegressor(
         labelCol="target_fare", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=seed
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, forest])
+    return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
 def train_fare_model(features: DataFrame, seed: int = 42) -> PipelineModel:

@@ -78,46 +78,6 @@ def _derived_columns() -> dict[str, Column]:
     }
 
 
-def add_trip_duration(df: DataFrame) -> DataFrame:
-    """Add ``trip_duration_minutes``: whole seconds from pickup to dropoff over 60, unrounded."""
-    return df.withColumn("trip_duration_minutes", _duration_minutes())
-
-
-def add_fare_per_mile(df: DataFrame) -> DataFrame:
-    """Add ``fare_per_mile``: fare over distance for a positive distance, else NULL."""
-    return df.withColumn("fare_per_mile", _fare_per_mile())
-
-
-def add_distance_category(df: DataFrame) -> DataFrame:
-    """Add ``distance_category``: short, medium, long or very_long."""
-    return df.withColumn("distance_category", distance_category_expr(F.col("trip_distance")))
-
-
-def add_time_of_day(df: DataFrame) -> DataFrame:
-    """Add ``pickup_hour`` and its band ``time_of_day``."""
-    hour = F.hour("pickup_datetime")
-    return df.withColumns({"pickup_hour": hour, "time_of_day": time_of_day_expr(hour)})
-
-
-def add_day_type(df: DataFrame) -> DataFrame:
-    """Add ``pickup_dow`` (1 = Sunday) and ``day_type`` (weekday or weekend)."""
-    dow = F.dayofweek("pickup_datetime")
-    return df.withColumns({"pickup_dow": dow, "day_type": day_type_expr(dow)})
-
-
-def add_date_parts(df: DataFrame) -> DataFrame:
-    """Add ``pickup_year``, ``pickup_month``, ``pickup_day`` and ``pickup_date``."""
-    pickup = F.col("pickup_datetime")
-    return df.withColumns(
-        {
-            "pickup_year": F.year(pickup),
-            "pickup_month": F.month(pickup),
-            "pickup_day": F.dayofmonth(pickup),
-            "pickup_date": F.to_date(pickup),
-        }
-    )
-
-
 def enrich_trips(df: DataFrame) -> DataFrame:
     """All silver enrichments on a bronze DataFrame, dropping no row.
 

@@ -23,7 +23,6 @@ _SHARED = {
     "driver_performance": ("valid_trips",),
     "busiest_pickup_zones": ("valid_trips",),
     "duration_distribution_exact": ("valid_trips",),
-    "fare_features": ("valid_trips",),
     "demand_forecast_features": ("valid_trips",),
 }
 

@@ -128,8 +128,14 @@ def fare_baseline(silver: DataFrame, accuracy: int = config.QUANTILE_ACCURACY) -
 
 
 def surge_multiplier_expr(avg_fare, baseline, cap: float = config.SURGE_CAP):
-    """``min(cap, avg_fare / baseline)`` rounded half up to 2 places, with no floor."""
-    return F.round(F.least(F.lit(cap), F.try_divide(avg_fare, baseline)), 2)
+    """``min(cap, avg_fare / baseline)`` rounded half up to 2 places, with no floor.
+
+    The quotient is taken of the decimal forms, so 33.11 / 14.00 = 2.365 gives 2.37.
+    """
+    fare, base = exact_decimal(avg_fare), exact_decimal(baseline)
+    hundredths = F.call_function("div", F.abs(fare) * F.lit(200) + base, base * F.lit(2)).cast("double")
+    exact = F.when(base > 0, F.signum(fare) * hundredths / F.lit(100.0))
+    return F.least(F.lit(cap), F.coalesce(exact, F.round(F.try_divide(avg_fare, baseline), 2)))
 
 
 def surge_analysis(

@@ -169,8 +169,8 @@ def assert_rejection_rate(report_row, max_rate: float = config.MAX_REJECTION_RAT
     """Raise ``QualityGateError`` naming the rate when the report row failed."""
     if not report_row["passed"]:
         raise QualityGateError(
-            f"Rejection rate {report_row['rejection_rate']:.4%} exceeds threshold {max_rate:.1%} "
-            f"({report_row['rejected_rows']} of {report_row['total_rows']} rows)"
+            f"{report_row['rejected_rows']} of {report_row['total_rows']} trips break a validity rule, "
+            f"more than the {max_rate:.1%} allowed; see rejection_reason_counts for the rules, nothing was written"
         )
 
 
@@ -222,10 +222,11 @@ def layer_reconciliation(
 def assert_reconciled(report_row, min_ratio: float = config.MIN_SILVER_RATIO) -> None:
     """Raise ``QualityGateError`` when silver is empty or keeps too few bronze rows."""
     if report_row["silver_rows"] == 0:
-        raise QualityGateError("Silver table is empty after transformation")
+        raise QualityGateError(f"no valid trip in {report_row['bronze_rows']} bronze rows; check the newest landing files")
     if not report_row["passed"]:
         raise QualityGateError(
-            f"Silver/bronze ratio {report_row['ratio']:.4%} below {min_ratio:.0%} threshold"
+            f"silver has {report_row['silver_rows']} of {report_row['bronze_rows']} bronze rows, "
+            f"fewer than {min_ratio:.0%}; compare quarantine before building gold"
         )
 
 

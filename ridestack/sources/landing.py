@@ -28,7 +28,8 @@ FORMATS = ("csv", "json")
 
 def _options(fmt: str) -> dict[str, str]:
     if fmt == "csv":
-        return {"header": "true", "mode": "PERMISSIVE"}
+        # A doubled quote inside a quoted cell is one quote; a backslash is an ordinary character.
+        return {"header": "true", "mode": "PERMISSIVE", "escape": '"'}
     if fmt == "json":
         return {"mode": "PERMISSIVE"}
     raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")

@@ -146,3 +146,13 @@ def test_daily_run_and_failed_gate(spark, scratch):
     assert sorted(os.listdir(f"{layout.gold}/hourly_demand")) == gold_files
     after = {r["layer"]: r["rows"] for r in layer_row_counts(spark, layout).collect()}
     assert after["bronze"] == 25 and after["silver"] == 20 and after["hourly_demand"] == counts["hourly_demand"]
+
+
+def test_quotes_inside_quoted_cells(spark, scratch):
+    """Made-up cells: a doubled quote is one quote, and a backslash before the closing quote is text."""
+    rows = [good_row(1).split(","), good_row(2).split(",")]
+    rows[0][1], rows[1][1] = '"say ""hi"", ok"', '"ends in \\"'
+    write(f"{scratch}/landing/q.csv", [HEADER, *map(",".join, rows)])
+    found = landing.read_landing(spark, f"{scratch}/landing").orderBy("trip_id").collect()
+    assert [r["vendor_id"] for r in found] == ['say "hi", ok', "ends in \\"]
+    assert all(r["fare_amount"] is not None for r in found)

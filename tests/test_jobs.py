@@ -28,7 +28,7 @@ def test_silver_round_trip_and_layout(spark, data_dir, scratch):
 
 def test_failed_gate_writes_nothing(spark, scratch):
     bad = trips(spark, *([{"fare_amount": -1.0}] * 2 + [{}] * 8))
-    with pytest.raises(QualityGateError, match="Rejection rate"):
+    with pytest.raises(QualityGateError, match="validity rule"):
         run_silver(spark, bad, f"{scratch}/silver", f"{scratch}/quarantine")
     assert not os.path.exists(f"{scratch}/silver") and not os.path.exists(f"{scratch}/quarantine")
 

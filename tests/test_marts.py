@@ -158,3 +158,15 @@ def test_surge_medians_within_rank_bound_at_larger_scale(spark, data_dir):
         target = -(-n // 2)
         ranks = [i + 1 for i, f in enumerate(fares) if round(f, 2) == s["median_fare_approx"]]
         assert ranks and min(abs(r - target) for r in ranks) <= n / 10000
+
+
+def test_surge_ties_round_half_up(spark):
+    """33.11 / 14.00 is 2.365, which a binary quotient puts just below the tie."""
+    row = spark.createDataFrame([(33.11, 14.0), (50.0, 14.0), (10.0, 0.0)], "fare double, base double")
+    found = [r[0] for r in row.select(marts.surge_multiplier_expr(row.fare, row.base)).collect()]
+    assert found == [2.37, 3.0, 3.0]
+
+
+def test_large_amounts_count(spark):
+    row = spark.createDataFrame([(2e10,), (5.0,), (1e13,)], "x double")
+    assert row.select(marts.exact_sum("x").cast("double")).first()[0] == 1e13 + 2e10 + 5

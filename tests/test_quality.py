@@ -119,7 +119,7 @@ class TestRejectionRate:
     def test_eleven_percent_fails(self, spark):
         row = self.report(spark, 100, 11)
         assert not row["passed"] and row["rejection_rate"] == pytest.approx(0.11)
-        with pytest.raises(ValueError, match="Rejection rate"):
+        with pytest.raises(ValueError, match="validity rule"):
             quality.assert_rejection_rate(row)
 
     def test_empty_rate_is_zero(self, spark):
@@ -147,14 +147,14 @@ class TestReconciliation:
         assert ok["passed"] and ok["ratio"] == pytest.approx(0.9)
         low = quality.layer_reconciliation(bronze, bronze.limit(8)).first()
         assert not low["passed"]
-        with pytest.raises(ValueError, match="below"):
+        with pytest.raises(ValueError, match="fewer than"):
             quality.assert_reconciled(low)
 
     def test_empty_silver_fails(self, spark):
         bronze = trips(spark)
         row = quality.layer_reconciliation(bronze, bronze.limit(0)).first()
         assert not row["passed"]
-        with pytest.raises(ValueError, match="empty"):
+        with pytest.raises(ValueError, match="no valid trip"):
             quality.assert_reconciled(row)
 
     def test_empty_bronze_ratio_is_zero(self, spark):
