@@ -5,7 +5,8 @@ floating-point mean is unreliable: half-cent ties are common and a double sum
 may land just below or above the tie. Here every value is taken at its
 shortest decimal form (Spark's double-to-decimal cast), sums are exact
 decimals, and the final quotient is rounded with integer division, so
-``avg(1.00, 1.01)`` is always ``1.01``.
+``avg(1.00, 1.01)`` is always ``1.01``. Values without such a form (NaN,
+infinite, from 1e14 on) are added as doubles, so only NULLs are skipped.
 
 All helpers are plain Spark expressions: they stay inside whole-stage code
 generation and aggregate partially before the shuffle like any ``sum``.
@@ -48,19 +49,63 @@ def round_half_up_ratio(num: Column, den: Column, places: int) -> Column:
 
 
 def exact_sum(col: Column | str) -> Column:
-    """Aggregate: exact decimal sum of the values (NULL, NaN and infinity skipped)."""
+    """Aggregate: exact decimal sum of the values that have an exact form."""
     return F.sum(exact_decimal(col))
 
 
+def far_sum(col: Column | str) -> Column:
+    """Aggregate: double sum of the values that ``exact_sum`` leaves out (NaN, infinite, from 1e14 on).
+
+    NULL when there are none, which is how the finishing functions know that
+    the exact sum is the whole sum.
+    """
+    value = _col(col)
+    return F.sum(F.when(exact_decimal(value).isNull(), value.cast("double")))
+
+
+def whole_sum(exact: Column, far: Column) -> Column:
+    """The sum of all values as a double, from ``exact_sum`` and ``far_sum``."""
+    exact = exact.cast("double")
+    return F.when(far.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + far)
+
+
+def round_sum(exact: Column, far: Column, places: int = 2) -> Column:
+    """The sum of all values, rounded half up to ``places``, as a double."""
+    return F.when(far.isNull(), F.round(exact, places).cast("double")).otherwise(
+        F.round(whole_sum(exact, far), places)
+    )
+
+
+def round_mean(exact: Column, far: Column, count: Column, places: int = 2) -> Column:
+    """The mean of all ``count`` values, rounded half up to ``places``, as a double."""
+    return F.when(far.isNull(), round_half_up_ratio(exact, count, places)).otherwise(
+        F.round(F.try_divide(whole_sum(exact, far), count.cast("double")), places)
+    )
+
+
+def partial_sums(col: str, name: str) -> list[Column]:
+    """Aggregates ``{name}_sum``, ``{name}_far`` and ``{name}_n``, which combine by addition."""
+    return [exact_sum(col).alias(f"{name}_sum"), far_sum(col).alias(f"{name}_far"), F.count(col).alias(f"{name}_n")]
+
+
+def finish_sum(name: str, places: int = 2) -> Column:
+    """Rounded sum from the columns of ``partial_sums``."""
+    return round_sum(F.col(f"{name}_sum"), F.col(f"{name}_far"), places)
+
+
+def finish_mean(name: str, places: int = 2) -> Column:
+    """Rounded mean from the columns of ``partial_sums``."""
+    return round_mean(F.col(f"{name}_sum"), F.col(f"{name}_far"), F.col(f"{name}_n"), places)
+
+
+def exact_total(col: Column | str, places: int = 2) -> Column:
+    """Aggregate: sum of the values rounded half up to ``places``; NULLs are skipped."""
+    return round_sum(exact_sum(col), far_sum(col), places)
+
+
 def exact_mean(col: Column | str, places: int = 2) -> Column:
     """Aggregate: mean of the values at their decimal forms, rounded half up to ``places``.
 
     NULLs are skipped and a mean over no values is NULL.
     """
-    d = exact_decimal(col)
-    return round_half_up_ratio(F.sum(d), F.count(d), places)
-
-
-def round_exact_sum(col: Column | str, places: int = 2) -> Column:
-    """Aggregate: exact decimal sum rounded half up to ``places``, as a double."""
-    return F.round(exact_sum(col), places).cast("double")
+    return round_mean(exact_sum(col), far_sum(col), F.count(_col(col)), places)

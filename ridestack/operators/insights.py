@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridestack import config
 from ridestack.functions.datetimes import whole_seconds_between
-from ridestack.functions.exact import exact_sum
+from ridestack.functions.exact import exact_sum, far_sum, finish_sum, partial_sums, whole_sum
 
 
 def rush_hour_share(silver: DataFrame) -> DataFrame:
@@ -90,29 +90,31 @@ def top_decile_vendor_revenue_share(silver: DataFrame) -> DataFrame:
     total.
     """
     per_vendor = silver.groupBy("vendor_id").agg(
-        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).alias("trips"), *partial_sums("total_amount", "revenue")
     )
     named = F.col("vendor_id").isNotNull()
     everything = Window.partitionBy()
     ranked = per_vendor.select(
         "vendor_id",
-        "revenue",
+        "revenue_sum",
+        "revenue_far",
         F.row_number()
         .over(Window.orderBy(F.col("vendor_id").isNull(), F.desc("trips"), F.asc("vendor_id")))
         .alias("rank"),
         F.count("vendor_id").over(everything).alias("vendors"),
     )
-    top_n = F.ceil(F.col("vendors") / F.lit(10))
+    top = named & (F.col("rank") <= F.ceil(F.col("vendors") / F.lit(10)))
+    exact, far = F.col("revenue_sum"), F.col("revenue_far")
     out = ranked.agg(
         F.count_if(named).cast("bigint").alias("vendors"),
-        F.sum(F.when(named & (F.col("rank") <= top_n), F.col("revenue"))).alias("top_revenue"),
-        F.sum("revenue").alias("total_revenue"),
+        whole_sum(F.sum(F.when(top, exact)), F.sum(F.when(top, far))).alias("top_revenue"),
+        whole_sum(F.sum(exact), F.sum(far)).alias("total_revenue"),
     )
     return out.select(
         "vendors",
         F.ceil(F.col("vendors") / F.lit(10)).cast("bigint").alias("top_vendors"),
-        F.col("top_revenue").cast("double").alias("top_revenue"),
-        F.col("total_revenue").cast("double").alias("total_revenue"),
+        "top_revenue",
+        "total_revenue",
     ).withColumn("revenue_share", F.try_divide(F.col("top_revenue"), F.col("total_revenue")))
 
 
@@ -140,7 +142,7 @@ def revenue_per_minute_by_distance(silver: DataFrame) -> DataFrame:
         .groupBy("distance_category")
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            exact_sum("total_amount").cast("double").alias("total_revenue"),
+            whole_sum(exact_sum("total_amount"), far_sum("total_amount")).alias("total_revenue"),
             (F.sum(seconds).cast("double") / F.lit(60.0)).alias("total_minutes"),
         )
     )
@@ -157,19 +159,20 @@ def duplicate_trip_ids(records: DataFrame, content_columns: list[str]) -> DataFr
     """Trip ids in two or more rows, with copies, distinct files and distinct versions.
 
     A version is a distinct combination of ``content_columns`` (NULL equals
-    NULL and NaN equals NaN, as in grouping). The first aggregate collapses
-    identical (id, file, content) rows before any shuffle, so a hot id with
+    NULL and NaN equals NaN, as in grouping), told apart by two 64-bit hashes,
+    so the content itself is never shuffled. The first aggregate collapses
+    identical (id, file, version) rows before the shuffle, so a hot id with
     many exact copies is combined map-side; the second counts per id.
     """
-    ids = records.where(F.col("trip_id").isNotNull())
-    content = F.struct(*[F.col(c) for c in content_columns])
-    per_version_file = ids.groupBy("trip_id", "source_file", content.alias("content")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # Hashing skips NULLs, so which columns are NULL is hashed as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in content_columns])
+    version = F.struct(F.xxhash64(nulls, *content_columns), F.xxhash64(nulls, *reversed(content_columns)))
+    ids = records.where(F.col("trip_id").isNotNull()).select("trip_id", "source_file", version.alias("version"))
+    per_version_file = ids.groupBy("trip_id", "source_file", "version").agg(F.count(F.lit(1)).alias("n"))
     out = per_version_file.groupBy("trip_id").agg(
         F.sum("n").cast("bigint").alias("copies"),
         F.count_distinct("source_file").alias("files"),
-        F.count_distinct("content").alias("versions"),
+        F.count_distinct("version").alias("versions"),
     )
     return out.where(F.col("copies") >= 2)
 
@@ -183,7 +186,7 @@ def vendor_daily_rank(silver: DataFrame) -> DataFrame:
     unrounded. The window holds one row per vendor and day.
     """
     per = silver.groupBy("pickup_date", "vendor_id").agg(
-        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")
+        F.count(F.lit(1)).alias("trips"), *partial_sums("total_amount", "revenue")
     )
     day = Window.partitionBy("pickup_date")
     ranking = day.orderBy(F.col("vendor_id").isNull(), F.desc("trips"), F.asc("vendor_id"))
@@ -191,9 +194,10 @@ def vendor_daily_rank(silver: DataFrame) -> DataFrame:
         "pickup_date",
         "vendor_id",
         "trips",
-        F.round(F.col("revenue"), 2).cast("double").alias("revenue"),
+        finish_sum("revenue").alias("revenue"),
         F.when(F.col("vendor_id").isNotNull(), F.row_number().over(ranking)).alias("daily_rank"),
-        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(day).cast("double")).alias(
-            "revenue_share"
-        ),
+        F.try_divide(
+            whole_sum(F.col("revenue_sum"), F.col("revenue_far")),
+            whole_sum(F.sum("revenue_sum").over(day), F.sum("revenue_far").over(day)),
+        ).alias("revenue_share"),
     )

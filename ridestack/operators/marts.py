@@ -15,7 +15,9 @@ from ridestack.functions.datetimes import whole_seconds_between
 from ridestack.functions.exact import (
     exact_decimal,
     exact_mean,
-    exact_sum,
+    finish_mean,
+    finish_sum,
+    partial_sums,
     round_half_up_ratio,
 )
 
@@ -30,16 +32,13 @@ def hourly_demand_partials(silver: DataFrame) -> DataFrame:
     aggregation, streaming state and incremental refreshes.
     """
     seconds = whole_seconds_between("pickup_datetime", "dropoff_datetime")
-    fare, dist = exact_decimal("fare_amount"), exact_decimal("trip_distance")
     return silver.groupBy(*HOURLY_KEYS).agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.sum(fare).alias("fare_sum"),
-        F.count(fare).alias("fare_n"),
-        F.sum(dist).alias("distance_sum"),
-        F.count(dist).alias("distance_n"),
+        *partial_sums("fare_amount", "fare"),
+        *partial_sums("trip_distance", "distance"),
+        *partial_sums("total_amount", "revenue"),
         F.sum(seconds).cast("decimal(30,0)").alias("seconds_sum"),
         F.count(seconds).alias("seconds_n"),
-        exact_sum("total_amount").alias("revenue_sum"),
     )
 
 
@@ -48,12 +47,12 @@ def finish_hourly_demand(partials: DataFrame) -> DataFrame:
     return partials.select(
         *HOURLY_KEYS,
         "trip_count",
-        round_half_up_ratio(F.col("fare_sum"), F.col("fare_n"), 2).alias("avg_fare"),
-        round_half_up_ratio(F.col("distance_sum"), F.col("distance_n"), 2).alias("avg_distance"),
+        finish_mean("fare").alias("avg_fare"),
+        finish_mean("distance").alias("avg_distance"),
         round_half_up_ratio(F.col("seconds_sum"), F.col("seconds_n") * F.lit(60), 2).alias(
             "avg_duration_minutes"
         ),
-        F.round(F.col("revenue_sum"), 2).cast("double").alias("total_revenue"),
+        finish_sum("revenue").alias("total_revenue"),
     )
 
 
@@ -72,16 +71,12 @@ VENDOR_KEYS = ("pickup_date", "vendor_id")
 
 def driver_performance_partials(silver: DataFrame) -> DataFrame:
     """Per (pickup_date, vendor_id): the exact sums and counts vendor performance is finished from."""
-    total, dist, tip = exact_decimal("total_amount"), exact_decimal("trip_distance"), exact_decimal("tip_amount")
     pax = F.col("passenger_count").cast("decimal(20,0)")
     return silver.groupBy(*VENDOR_KEYS).agg(
         F.count(F.lit(1)).alias("total_trips"),
-        F.sum(total).alias("revenue_sum"),
-        F.count(total).alias("revenue_n"),
-        F.sum(dist).alias("distance_sum"),
-        F.count(dist).alias("distance_n"),
-        F.sum(tip).alias("tip_sum"),
-        F.count(tip).alias("tip_n"),
+        *partial_sums("total_amount", "revenue"),
+        *partial_sums("trip_distance", "distance"),
+        *partial_sums("tip_amount", "tip"),
         F.sum(pax).alias("passenger_sum"),
         F.count(pax).alias("passenger_n"),
     )
@@ -92,10 +87,10 @@ def finish_driver_performance(partials: DataFrame) -> DataFrame:
     return partials.select(
         *VENDOR_KEYS,
         "total_trips",
-        F.round(F.col("revenue_sum"), 2).cast("double").alias("total_revenue"),
-        round_half_up_ratio(F.col("revenue_sum"), F.col("revenue_n"), 2).alias("avg_revenue_per_trip"),
-        round_half_up_ratio(F.col("distance_sum"), F.col("distance_n"), 2).alias("avg_trip_distance"),
-        round_half_up_ratio(F.col("tip_sum"), F.col("tip_n"), 2).alias("avg_tip_amount"),
+        finish_sum("revenue").alias("total_revenue"),
+        finish_mean("revenue").alias("avg_revenue_per_trip"),
+        finish_mean("distance").alias("avg_trip_distance"),
+        finish_mean("tip").alias("avg_tip_amount"),
         round_half_up_ratio(F.col("passenger_sum"), F.col("passenger_n"), 2).alias("avg_passenger_count"),
     )
 

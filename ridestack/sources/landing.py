@@ -8,7 +8,8 @@ read with ``RAW_TRIP_SCHEMA`` (never inferred). Reading is permissive:
   empty cells are NULL and surplus cells are ignored. A cell that does not
   read as its column's number type is NULL in that column only.
 * JSON keys bind by name; missing keys, JSON nulls and values of the wrong
-  kind are NULL, unknown keys are ignored, and a line that is not a JSON
+  kind (a number in a text column, a number written as text) are NULL,
+  unknown keys are ignored, and a line that is not exactly one complete JSON
   object yields a row of NULLs.
 
 Every row gets ``ingested_at`` (one value per run, the current time unless
@@ -26,17 +27,41 @@ from ridestack.session import configure
 FORMATS = ("csv", "json")
 
 
-def _options(fmt: str) -> dict[str, str]:
-    if fmt == "csv":
-        # A doubled quote inside a quoted cell is one quote; a backslash is an ordinary character.
-        return {"header": "true", "mode": "PERMISSIVE", "escape": '"'}
-    if fmt == "json":
-        return {"mode": "PERMISSIVE"}
-    raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
+#: JSON lines from this size on do not fit Spark's parsed form and are read column by column.
+MAX_PARSED_BYTES = 16_000_000
 
 
-def _file_options(fmt: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{fmt}"}
+def parse_json_lines(lines: DataFrame) -> DataFrame:
+    """The 18 raw columns of each non-blank JSON text in ``value``."""
+    # Inside brackets, anything but a single complete value shows as another kind or number of elements.
+    parsed = lines.where(F.col("value").rlike(r"\S")).withColumn(
+        "parsed", F.when(F.octet_length("value") < MAX_PARSED_BYTES, F.expr("try_parse_json(concat('[', value, ']'))"))
+    )
+    one = F.expr("schema_of_variant(parsed) like 'ARRAY<OBJECT<%' and variant_get(parsed, '$[1]', 'variant') is null")
+    # The parsed form also refuses repeated keys, of which the last one counts.
+    keys = F.json_object_keys("value")
+    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
+    other = F.col("parsed").isNull() & (repeated | (F.octet_length("value") >= MAX_PARSED_BYTES))
+    loose = F.when(other, F.from_json("value", RAW_TRIP_SCHEMA))
+    columns = []
+    for field in RAW_TRIP_SCHEMA.fields:
+        kind = field.dataType.simpleString()
+        value = f"variant_get(parsed, '$[0].{field.name}', 'variant')"
+        right = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "rlike '^(BIGINT|DOUBLE|FLOAT|DECIMAL)'"}[kind]
+        typed = F.expr(f"case when schema_of_variant({value}) {right} then try_variant_get(parsed, '$[0].{field.name}', '{kind}') end")
+        columns.append(F.when(one, typed).otherwise(loose[field.name]).alias(field.name))
+    return parsed.select(*columns)
+
+
+def landing_rows(reader, source_path: str, fmt: str) -> DataFrame:
+    """Raw trip rows of all ``fmt`` files under a folder; ``reader`` is ``spark.read`` or ``spark.readStream``."""
+    if fmt not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{fmt}")
+    if fmt == "json":
+        return parse_json_lines(reader.text(source_path))
+    # A doubled quote inside a quoted cell is one quote; a backslash is an ordinary character.
+    return reader.schema(RAW_TRIP_SCHEMA).csv(source_path, header=True, mode="PERMISSIVE", escape='"')
 
 
 def with_audit_columns(raw: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
@@ -54,8 +79,7 @@ def read_landing(
 ) -> DataFrame:
     """Bronze rows of every ``*.csv`` or ``*.json`` file under ``source_path`` (batch)."""
     configure(spark)
-    reader = spark.read.schema(RAW_TRIP_SCHEMA).options(**_options(fmt)).options(**_file_options(fmt))
-    return with_audit_columns(reader.format(fmt).load(source_path), ingested_at)
+    return with_audit_columns(landing_rows(spark.read, source_path, fmt), ingested_at)
 
 
 def ingest_bronze(

@@ -5,15 +5,13 @@ pickup_month), the two daily gold tables by pickup_date, surge and quarantine
 are unpartitioned. Every read uses the declared schema, so an empty layer
 still reads back with its columns.
 
-Silver is written straight from the tasks that enrich bronze, with no extra
-shuffle: bronze splits hold trips that arrived together, whose pickups fall in
-one or two months, so each task writes a few files of about its split's size.
-Gold tables are small aggregates; before writing them Spark is asked to
-*rebalance* rows on the partition columns, a cheap shuffle of aggregated rows
-after which adaptive execution writes one evenly sized file per date instead
-of one per task and date.
+Before a write Spark is asked to *rebalance* rows on the partition columns:
+adaptive execution then writes evenly sized files, one for a small partition
+and several for a large one, however the input was split. Without it every
+task would add a file to each month or date it meets.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,8 +46,7 @@ def write_partitioned(
 
     ``dynamic=True`` with ``mode="overwrite"`` replaces only the partitions
     present in ``df`` and leaves all others as they were. ``rebalance=True``
-    shuffles rows on the partition columns first; use it for small aggregated
-    tables, not for trip-level layers, where it would shuffle all the data.
+    shuffles rows on the partition columns first, for evenly sized files.
     """
     out = df.hint("rebalance", *partitions) if rebalance else df
     (
@@ -72,11 +69,11 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like ``read_layer``, but an empty DataFrame when nothing has been written yet."""
-    from pyspark.errors import AnalysisException
-
     try:
         return read_layer(spark, path, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -95,27 +92,3 @@ def partition_filter(partitions: tuple[str, ...], values: list[tuple]):
         return F.lit(False)
     key = F.struct(*[F.col(c) for c in partitions])
     return key.isin([F.struct(*[F.lit(v) for v in row]) for row in values])
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    schema: StructType,
-    keys: tuple[str, ...],
-    partitions: tuple[str, ...],
-) -> None:
-    """Replace rows of ``updates`` by key, rewriting only the partitions they fall in.
-
-    Each touched partition becomes its stored rows whose key is not updated
-    (keys compare NULL-safely) plus the updated rows. The merged rows are
-    checkpointed before the overwrite, so the write never reads the files it
-    replaces; untouched partitions are left as they were.
-    """
-    stored = read_layer_or_empty(spark, path, schema)
-    in_touched = stored.where(partition_filter(partitions, touched_partitions(updates, partitions)))
-    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-    cond = [in_touched[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
-    kept = in_touched.join(upd_keys, cond, "left_anti")
-    merged = kept.unionByName(updates.select(*schema.fieldNames())).checkpoint()
-    write_partitioned(merged, path, partitions, dynamic=True, rebalance=True)

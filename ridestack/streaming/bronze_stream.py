@@ -15,9 +15,9 @@ mixed into the same folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.schema import BRONZE_SCHEMA, RAW_TRIP_SCHEMA
+from ridestack.schema import BRONZE_SCHEMA
 from ridestack.session import configure
-from ridestack.sources.landing import _file_options, _options, with_audit_columns
+from ridestack.sources.landing import landing_rows, with_audit_columns
 
 
 def landing_stream(
@@ -25,15 +25,10 @@ def landing_stream(
 ) -> DataFrame:
     """Streaming bronze rows of files arriving under ``source_path``, oldest first."""
     configure(spark)
-    reader = (
-        spark.readStream.schema(RAW_TRIP_SCHEMA)
-        .options(**_options(fmt))
-        .options(**_file_options(fmt))
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_audit_columns(reader.format(fmt).load(source_path))
+    return with_audit_columns(landing_rows(reader, source_path, fmt))
 
 
 def start_bronze_ingest(

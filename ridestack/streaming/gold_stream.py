@@ -8,14 +8,12 @@ updates its group, and the state stays small because it holds one row per
 group, not per trip.
 
 Each micro-batch emits only the groups it changed (update mode, with
-absolute values), and ``foreachBatch`` upserts them into the stored table by
-rewriting only the partitions they touch. These tables hold a few hundred
-rows per day whatever the trip volume, so they are partitioned by month of
-pickup: a late trip rewrites one small month instead of the table being split
-into one tiny file per day. Replaying a batch after a failure writes the same
-values again, so the table is exactly-once even though the sink is
-at-least-once; progress and state live in the checkpoint, so a restart
-neither loses nor double-counts rows.
+absolute values), and ``foreachBatch`` writes them to a folder of that batch
+alone. Readers take the newest row of each group. A batch that is replayed
+after a failure replaces its own folder and nothing else, so a crash at any
+point loses no stored row and counts none twice. Every ``FULL_EVERY`` batches
+the whole table is written, and readers skip all batches before the last such
+one; their folders can then be deleted.
 """
 
 from collections.abc import Callable
@@ -23,15 +21,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ridestack.operators import marts, quality
 from ridestack.schema import DRIVER_PERFORMANCE_SCHEMA, HOURLY_DEMAND_SCHEMA, TRIP_RECORD_SCHEMA
 from ridestack.sources import layers
-from ridestack.sources.workspace import ensure_checkpoint_dir
 from ridestack.streaming.silver_stream import enriched_stream
 
-MONTH_COLUMN = "pickup_month_start"
+#: Every so many batches the whole table is written instead of the changes.
+FULL_EVERY = 20
+BATCH_COLUMNS = ("is_full", "batch")
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,8 @@ class StreamedTable:
 
     @property
     def stored_schema(self) -> StructType:
-        return StructType(self.schema.fields + [StructField(MONTH_COLUMN, DateType(), True)])
+        kinds = zip(BATCH_COLUMNS, (IntegerType(), LongType()))
+        return StructType(self.schema.fields + [StructField(name, kind, True) for name, kind in kinds])
 
 
 HOURLY_DEMAND = StreamedTable(
@@ -65,17 +65,36 @@ VENDOR_PERFORMANCE = StreamedTable(
 )
 
 
-def _upsert_batch(table: StreamedTable, target_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        updates = table.finish(batch).withColumn(MONTH_COLUMN, F.trunc("pickup_date", "month")).persist()
-        try:
-            layers.upsert_partitions(
-                batch.sparkSession, updates, target_path, table.stored_schema, table.keys, (MONTH_COLUMN,)
-            )
-        finally:
-            updates.unpersist()
+def _newest(rows: DataFrame, table: StreamedTable) -> DataFrame:
+    """The row of the latest batch for each key, with the table's declared columns."""
+    columns = table.schema.fieldNames()
+    values = F.struct(*[c for c in columns if c not in table.keys])
+    return (
+        rows.groupBy(*table.keys)
+        .agg(F.max_by(values, F.col("batch")).alias("newest"))
+        .select(*table.keys, "newest.*")
+        .select(*columns)
+    )
+
+
+def _stored(spark: SparkSession, table: StreamedTable, target_path: str, before: int | None = None) -> DataFrame:
+    """Rows of the last full batch and of all later ones, up to batch ``before``."""
+    stored = layers.read_layer_or_empty(spark, target_path, table.stored_schema)
+    if before is not None:
+        stored = stored.where(F.col("batch") < before)
+    full = stored.where("is_full = 1").agg(F.max("batch")).first()[0]
+    return stored if full is None else stored.where(F.col("batch") >= full)
+
 
-    return write
+def write_batch(table: StreamedTable, target_path: str, changes: DataFrame, batch: int) -> None:
+    """Store the finished rows of one batch; calling it again with the same batch replaces them."""
+    is_full = (batch + 1) % FULL_EVERY == 0
+    changes = changes.withColumns({"is_full": F.lit(int(is_full)), "batch": F.lit(batch).cast("long")})
+    if is_full:
+        stored = _stored(changes.sparkSession, table, target_path, before=batch)
+        whole = _newest(stored.unionByName(changes), table)
+        changes = whole.withColumns({"is_full": F.lit(1), "batch": F.lit(batch).cast("long")})
+    layers.write_partitioned(changes, target_path, BATCH_COLUMNS, dynamic=True, rebalance=True)
 
 
 def start_gold_stream(
@@ -89,13 +108,12 @@ def start_gold_stream(
     available_now: bool = True,
 ):
     """Start the streaming query maintaining ``table``; returns the ``StreamingQuery``."""
-    ensure_checkpoint_dir(spark)
     valid = quality.valid_trips(enriched_stream(spark, bronze_path, bronze_schema, max_files_per_trigger))
     writer = (
         table.partials(valid)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_upsert_batch(table, target_path))
+        .foreachBatch(lambda changes, batch: write_batch(table, target_path, table.finish(changes), batch))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,5 +140,4 @@ def update_gold_table(
 
 def read_gold_table(spark: SparkSession, table: StreamedTable, target_path: str) -> DataFrame:
     """The maintained table with its declared columns."""
-    stored = layers.read_layer_or_empty(spark, target_path, table.stored_schema)
-    return stored.select(*table.schema.fieldNames())
+    return _newest(_stored(spark, table, target_path), table)

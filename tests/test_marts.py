@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestack import reports
-from ridestack.functions.exact import round_half_up_ratio
+from ridestack.functions.exact import exact_mean, exact_total, round_half_up_ratio
 from ridestack.operators import analyses, marts, quality, timeseries
 from ridestack.operators.enrich import enrich_trips
+from ridestack.schema import HOURLY_DEMAND_SCHEMA
 from tests.conftest import trips
 
 
@@ -22,8 +23,6 @@ def test_exact_half_up_mean(spark):
 def test_half_cent_ties_round_up(spark):
     # 0.125 and 0.135 are ties at two places whatever their binary forms.
     df = spark.createDataFrame([(1, 0.25), (1, 0.0), (2, 0.135), (2, 0.135)], "g int, x double")
-    from ridestack.functions.exact import exact_mean
-
     got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_mean("x").alias("m")).collect()}
     assert got == {1: 0.13, 2: 0.14}
 
@@ -167,6 +166,22 @@ def test_surge_ties_round_half_up(spark):
     assert found == [2.37, 3.0, 3.0]
 
 
-def test_large_amounts_count(spark):
-    row = spark.createDataFrame([(2e10,), (5.0,), (1e13,)], "x double")
-    assert row.select(marts.exact_sum("x").cast("double")).first()[0] == 1e13 + 2e10 + 5
+def test_every_amount_but_null_counts(spark):
+    """Amounts beyond the exact decimals, infinite ones and NaN are part of sums and means."""
+    inf, nan = float("inf"), float("nan")
+    groups = {"a": [2e10, 5.0, 1e13], "b": [1e15, 1.0, None], "c": [inf, 1.0], "d": [nan, 1.0], "e": [None]}
+    rows = spark.createDataFrame([(g, x) for g, values in groups.items() for x in values], "g string, x double")
+    found = rows.groupBy("g").agg(exact_total("x").alias("total"), exact_mean("x").alias("mean"))
+    found = {r["g"]: (r["total"], r["mean"]) for r in found.collect()}
+    assert found["a"] == (1e13 + 2e10 + 5, round((1e13 + 2e10 + 5) / 3, 2))
+    assert found["b"] == (1e15 + 1, (1e15 + 1) / 2)
+    assert found["c"] == (inf, inf)
+    assert all(x != x for x in found["d"])
+    assert found["e"] == (None, None)
+
+
+def test_stored_totals_beyond_exact_decimals_count(spark):
+    day = dt.date(2024, 5, 1)
+    hourly = [(day, 8, "Queens", 1, 10.0, 1.0, 5.0, 1e15), (day, 9, "Queens", 1, 20.0, 1.0, 5.0, 2.0)]
+    found = analyses.busiest_pickup_zones(spark.createDataFrame(hourly, HOURLY_DEMAND_SCHEMA), day).collect()
+    assert [(r["total_revenue"], r["avg_fare"]) for r in found] == [(1e15 + 2, 15.0)]

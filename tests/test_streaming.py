@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridestack import reports
 from ridestack.sources import tables
-from ridestack.streaming import hourly_stream, silver_stream
+from ridestack.streaming import gold_stream, silver_stream
 from tests.conftest import trips
 
 
@@ -59,31 +59,29 @@ def test_streaming_hourly_demand_equals_batch(spark, data_dir, scratch):
     bronze, target, ckpt = f"{scratch}/bronze", f"{scratch}/hourly", f"{scratch}/ckpt"
     for drop in drops(spark, folder):
         drop.write.mode("append").parquet(bronze)
-        hourly_stream.update_hourly_demand(spark, bronze, target, ckpt)
-    hourly_stream.update_hourly_demand(spark, bronze, target, ckpt)
-    assert same(hourly_stream.read_hourly_demand(spark, target), reports.hourly_demand_report(spark, folder))
+        gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
+    gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
+    assert same(gold_stream.read_gold_table(spark, gold_stream.HOURLY_DEMAND, target), reports.hourly_demand_report(spark, folder))
 
 
 def test_late_row_updates_its_hour(spark, scratch):
     bronze, target, ckpt = f"{scratch}/bronze", f"{scratch}/hourly", f"{scratch}/ckpt"
     early = {"arrived_at": dt.datetime(2024, 3, 16, 1)}
     trips(spark, early, dict(early, fare_amount=16.0)).write.mode("append").parquet(bronze)
-    hourly_stream.update_hourly_demand(spark, bronze, target, ckpt)
+    gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
     # A trip for the same hour landing a year later still counts.
     late = {"arrived_at": dt.datetime(2025, 3, 16, 1), "fare_amount": 18.0}
     other_day = {"pickup_datetime": "2024-03-20 08:00:00", "dropoff_datetime": "2024-03-20 08:10:00"}
     trips(spark, late, other_day).write.mode("append").parquet(bronze)
-    hourly_stream.update_hourly_demand(spark, bronze, target, ckpt)
-    rows = {r["pickup_date"]: r for r in hourly_stream.read_hourly_demand(spark, target).collect()}
+    gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
+    rows = {r["pickup_date"]: r for r in gold_stream.read_gold_table(spark, gold_stream.HOURLY_DEMAND, target).collect()}
     assert rows[dt.date(2024, 3, 15)]["trip_count"] == 3 and rows[dt.date(2024, 3, 15)]["avg_fare"] == 16.0
     assert rows[dt.date(2024, 3, 20)]["trip_count"] == 1
-    hourly_stream.update_hourly_demand(spark, bronze, target, ckpt)
-    assert hourly_stream.read_hourly_demand(spark, target).count() == 2
+    gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
+    assert gold_stream.read_gold_table(spark, gold_stream.HOURLY_DEMAND, target).count() == 2
 
 
 def test_streaming_vendor_performance_equals_batch(spark, data_dir, scratch):
-    from ridestack.streaming import gold_stream
-
     folder = f"{data_dir}/sf0.001"
     bronze, target, ckpt = f"{scratch}/bronze", f"{scratch}/vendors", f"{scratch}/ckpt"
     table = gold_stream.VENDOR_PERFORMANCE
