@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.operators import analyses, insights, marts, quality, timeseries
+from ridestack.operators import analyses, insights, marts, movement, quality, timeseries
 from ridestack.operators.enrich import enrich_trips, parse_datetimes
 from ridestack.schema import RAW_TRIP_COLUMNS
 from ridestack.session import configure
@@ -293,6 +293,34 @@ def demand_forecast_model_report(spark: SparkSession, folder: str, seed: int = 4
     return demand_model.demand_forecast(timeseries.daily_trips_from_hourly(marts.hourly_demand(silver(spark, folder))), seed)
 
 
+def arrival_model_report(spark: SparkSession, folder: str, split_date: dt.date | None = None) -> DataFrame:
+    """Minutes predicted at pickup for trips dated on or after ``split_date`` by a model of earlier trips.
+
+    ``split_date`` defaults to the first day of the current UTC month.
+    """
+    from ridestack.ml import arrival_model
+
+    return arrival_model.arrival_model(silver(spark, folder), split_date or analyses.default_as_of().replace(day=1))
+
+
+# Movement -----------------------------------------------------------------
+
+
+def borough_repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean pickup and dropoff boroughs of every valid trip."""
+    return movement.borough_repair(silver(spark, folder))
+
+
+def borough_fleet_balance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that each borough gains or loses per hour."""
+    return movement.borough_fleet_balance(silver(spark, folder))
+
+
+def pickup_hotspots_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Places and hours with more pickups than chance explains."""
+    return movement.pickup_hotspots(silver(spark, folder))
+
+
 # Monitoring ---------------------------------------------------------------
 
 
