@@ -147,3 +147,10 @@ def test_source_file_quality_and_lag(spark):
     assert (first["rows"], first["rejected_rows"], first["null_trip_ids"], first["rejection_rate"]) == (2, 1, 1, 0.5)
     lags = {r["lag_days"]: r["trips"] for r in quality.late_arrival_lag(rows).collect()}
     assert lags == {1: 1, 365: 1}
+
+
+def test_vendor_daily_rank_values(spark):
+    names = ["b", "b", "a", "c", "c", None, None, None]
+    rows = silver_of(spark, *[{"vendor_id": v, "total_amount": 10.0} for v in names])
+    found = {r["vendor_id"]: tuple(r)[2:] for r in insights.vendor_daily_rank(rows).collect()}
+    assert found == {"b": (2, 20.0, 1, 0.25), "c": (2, 20.0, 2, 0.25), "a": (1, 10.0, 3, 0.125), None: (3, 30.0, None, 0.375)}

@@ -185,3 +185,20 @@ def test_stored_totals_beyond_exact_decimals_count(spark):
     hourly = [(day, 8, "Queens", 1, 10.0, 1.0, 5.0, 1e15), (day, 9, "Queens", 1, 20.0, 1.0, 5.0, 2.0)]
     found = analyses.busiest_pickup_zones(spark.createDataFrame(hourly, HOURLY_DEMAND_SCHEMA), day).collect()
     assert [(r["total_revenue"], r["avg_fare"]) for r in found] == [(1e15 + 2, 15.0)]
+
+
+def test_surge_by_weekday_and_borough(spark):
+    saturday = {"pickup_datetime": "2024-03-16 08:30:00", "dropoff_datetime": "2024-03-16 08:55:00"}
+    rows = silver_of(spark, {"fare_amount": 10.0}, {"fare_amount": 10.0}, {"fare_amount": 13.01}, dict(saturday, fare_amount=45.0, pickup_borough="Queens"))
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in marts.surge_by_weekday_borough(rows).collect()}
+    # The median fare is 10.00; 33.01 / 3 is 11.0033 and 45 / 10 is capped.
+    assert found == {(6, 8, "Manhattan"): (3, 11.0, 1.1), (7, 8, "Queens"): (1, 45.0, 3.0)}
+
+
+def test_vendor_performance_values(spark):
+    rows = silver_of(
+        spark,
+        {"total_amount": 10.0, "trip_distance": 1.0, "tip_amount": None, "passenger_count": 1},
+        {"total_amount": 10.01, "trip_distance": 2.0, "tip_amount": 3.0, "passenger_count": 2},
+    )
+    assert tuple(marts.driver_performance(rows).first()) == (dt.date(2024, 3, 15), "1", 2, 20.01, 10.01, 1.5, 3.0, 1.5)

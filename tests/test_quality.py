@@ -165,3 +165,9 @@ class TestReconciliation:
 def test_valid_filter_reaches_the_parquet_scan(spark, data_dir):
     plan = reports.silver(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(fare_amount), IsNotNull(trip_distance)" in plan
+
+
+def test_reason_trend_counts_each_rule_per_date(spark):
+    rows = enrich_trips(trips(spark, {}, {"fare_amount": -1.0}, {"fare_amount": None, "trip_distance": 0.0}))
+    found = {r["rule"]: r["failed_rows"] for r in quality.quarantine_reason_trend(rows).collect()}
+    assert len(found) == 7 and sorted(found.values()) == [0] * 5 + [1, 2]
