@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.frames import broadcast_if_small, map_texts
-from ridestack.llm.texts import SequenceHashes, TextSlice, find_words, mix, text_slices, word_hashes
+from ridestack.llm.frames import map_texts
+from ridestack.llm.texts import SequenceHashes, TextSlice, compress_texts, compressed_slices, find_words, mix, word_hashes
 
 WINDOW = 35
 #: Words on each side of a symbol's start that decide about its level and make its key.
@@ -111,8 +111,17 @@ def window_ties(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents under a key of id and text, so that ids need not be unique."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    """Documents under a key of id and text, so that ids need not be unique; the id is ``own_id``."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.col("doc_id").cast("long").alias("own_id"))
+
+
+def _compressed(keyed: DataFrame) -> DataFrame:
+    """``doc_id``, ``own_id`` and the compressed text, which takes a third less room in a shuffle."""
+
+    def compress(ids: pa.Array, part: TextSlice) -> dict[str, object]:
+        return {"doc_id": ids} | compress_texts(part)
+
+    return map_texts(keyed, compress, "doc_id long, size long, packed binary", carry=("own_id",))
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
@@ -134,13 +143,13 @@ def _stretches(docs: DataFrame) -> DataFrame:
     return map_texts(docs, find, "doc_id long, at int, key long, stretch long")
 
 
-def _single_windows(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _single_windows(keyed: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Every window tied to one of the words ``ats`` of its document, with its hash and its tie's key."""
     schema = "doc_id long, start int, key long, window long"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in compressed_slices(batch.column("size"), batch.column("packed")):
                 words = find_words(part.data, part.offsets)
                 hashes = word_hashes(part.data, words)
                 tied, begin, end = window_ties(hashes, words.first)
@@ -164,12 +173,11 @@ def _single_windows(docs: DataFrame, unsettled: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "key", "window"],
                 )
 
-    return docs.join(unsettled, "doc_id").select("doc_id", "text", "ats").mapInArrow(find, schema)
+    return _compressed(keyed).join(unsettled, "doc_id").select("doc_id", "size", "packed", "ats").mapInArrow(find, schema)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per key of id and text (as in ``_keyed``): words whose windows all repeat, and single repeated windows."""
-    keyed = _keyed(docs)
+def repeated_windows(keyed: DataFrame) -> DataFrame:
+    """Per key of ``_keyed``: words whose windows all repeat, and single repeated windows."""
     stretches = _stretches(keyed)
     shared = (
         stretches.groupBy("key")
@@ -189,16 +197,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     unsettled = ties.where("size(ats) > 0").select("doc_id", "ats")
-    windows = _single_windows(keyed, broadcast_if_small(unsettled, MAX_BROADCAST_DOCS)).checkpoint()
+    windows = _single_windows(keyed, unsettled).checkpoint()
     repeated = windows.groupBy("window", "key").count().where("count > 1").drop("count").checkpoint()
     starts = windows.join(repeated, ["window", "key"]).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return ties.select("doc_id", "settled").join(starts, "doc_id", "left")
 
 
-#: Per-document lists of words are broadcast only for so many documents; more are joined by shuffle.
-MAX_BROADCAST_DOCS = 100_000
-
-
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every whole text.
 
@@ -207,12 +211,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     than a window keep all. A row that occurs twice repeats itself, so it
     loses all its windows.
     """
-    found = repeated_windows(docs).withColumnRenamed("doc_id", "row_key").checkpoint()
+    keyed = _keyed(docs)
+    found = repeated_windows(keyed).checkpoint()
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in compressed_slices(batch.column("size"), batch.column("packed")):
                 rows, counts, removed = slice(part.first_row, part.first_row + part.rows), [], []
                 settled, starts = batch.column("settled")[rows], batch.column("starts")[rows]
                 words = find_words(part.data, part.offsets)
@@ -241,10 +246,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                         own = [own[i] for i in np.flatnonzero(stay)]
                     texts.append(b" ".join(own).decode("utf-8"))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[rows], pa.array(counts), pa.array(removed), pa.array(texts, pa.string())],
+                    [batch.column("own_id")[rows], pa.array(counts), pa.array(removed), pa.array(texts, pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept_text"],
                 )
 
-    own = docs.select(F.col("doc_id").cast("long"), F.col("text"), F.xxhash64("doc_id", "text").alias("row_key"))
-    joined = own.join(broadcast_if_small(found, MAX_BROADCAST_DOCS), "row_key", "left")
-    return joined.select("doc_id", "text", "settled", "starts").mapInArrow(remove, schema)
+    joined = _compressed(keyed).join(found, "doc_id", "left")
+    return joined.select("own_id", "size", "packed", "settled", "starts").mapInArrow(remove, schema)

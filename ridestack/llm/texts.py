@@ -56,6 +56,16 @@ class Words:
     first: np.ndarray
 
 
+def _row_ranges(offsets: np.ndarray, slice_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole rows that hold about ``slice_bytes``, or one longer row."""
+    row, rows = 0, len(offsets) - 1
+    while row < rows:
+        stop = int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1
+        stop = min(max(stop, row + 1), row + SLICE_ROWS, rows)
+        yield row, stop
+        row = stop
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into slices of whole rows, each about ``slice_bytes`` or one longer row."""
     column = column.fill_null("").cast(pa.large_string())
@@ -64,12 +74,26 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(column):
-        stop = int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1
-        stop = min(max(stop, row + 1), row + SLICE_ROWS, len(column))
+    for row, stop in _row_ranges(offsets, slice_bytes):
         yield TextSlice(row, offsets[row : stop + 1] - offsets[row], data[offsets[row] : offsets[stop]])
-        row = stop
+
+
+def compress_texts(part: TextSlice) -> dict[str, object]:
+    """``size`` and ``packed`` bytes of each text, for texts that a join has to move."""
+    packed = [pa.compress(part.text(row), "zstd", asbytes=True) for row in range(part.rows)]
+    return {"size": np.diff(part.offsets), "packed": pa.array(packed, pa.binary())}
+
+
+def compressed_slices(sizes: pa.Array, packed: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """The slices of texts from ``compress_texts``; only one slice is unpacked at a time."""
+    offsets = np.append(0, np.cumsum(sizes.to_numpy()))
+    for row, stop in _row_ranges(offsets, slice_bytes):
+        own = offsets[row : stop + 1] - offsets[row]
+        data = np.zeros(own[-1], dtype=np.uint8)
+        for i in np.flatnonzero(np.diff(own)).tolist():
+            size = int(own[i + 1] - own[i])
+            data[own[i] : own[i + 1]] = np.frombuffer(pa.decompress(packed[row + i].as_buffer(), size, "zstd"), np.uint8)
+        yield TextSlice(row, own, data)
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
