@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ridestack.llm.frames import map_texts
 from ridestack.llm.texts import SequenceHashes, TextSlice, compress_texts, compressed_slices, find_words, mix, word_hashes
+from ridestack.sources.workspace import new_run_dir
 
 WINDOW = 35
 #: Words on each side of a symbol's start that decide about its level and make its key.
@@ -197,7 +198,10 @@ def repeated_windows(keyed: DataFrame) -> DataFrame:
         .checkpoint()
     )
     unsettled = ties.where("size(ats) > 0").select("doc_id", "ats")
-    windows = _single_windows(keyed, unsettled).checkpoint()
+    # Parquet takes a quarter of a checkpoint's room: neighbouring windows share document and key.
+    path = new_run_dir(keyed.sparkSession, "windows")
+    _single_windows(keyed, unsettled).write.option("compression", "zstd").parquet(path)
+    windows = keyed.sparkSession.read.parquet(path)
     repeated = windows.groupBy("window", "key").count().where("count > 1").drop("count").checkpoint()
     starts = windows.join(repeated, ["window", "key"]).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     return ties.select("doc_id", "settled").join(starts, "doc_id", "left")
@@ -212,7 +216,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     loses all its windows.
     """
     keyed = _keyed(docs)
-    found = repeated_windows(keyed).checkpoint()
+    found = repeated_windows(keyed)
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
