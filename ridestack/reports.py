@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.operators import analyses, insights, marts, movement, quality, timeseries
+from ridestack.operators import analyses, insights, line_defects, marts, movement, quality, timeseries
 from ridestack.operators.enrich import enrich_trips, parse_datetimes
 from ridestack.schema import RAW_TRIP_COLUMNS
 from ridestack.session import configure
@@ -329,6 +329,11 @@ def source_file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.source_file_quality(enriched(spark, folder))
 
 
+def landing_line_defects_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-file lines whose values typed ingestion would lose or misplace, with the reason."""
+    return line_defects.landing_line_defects(tables.read_table(spark, folder, "feed_lines"))
+
+
 def late_arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips per day of lag between pickup and arrival."""
     return quality.late_arrival_lag(enriched(spark, folder))
