@@ -6,6 +6,10 @@ are Spark tables joined by sequence. To score, every document's sequence
 counts are packed by model shard and meet the shard's probabilities in one
 task, which passes on one sum for each document; neither texts nor the model
 are gathered anywhere.
+
+Ordinary words said over and over look like trusted text to any such model.
+So a second, small model learns how far back the words of trusted text last
+occurred, and a document whose words return unlike that is rejected too.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.llm.frames import broadcast_if_small, map_texts
-from ridestack.llm.texts import TextSlice, mix
+from ridestack.llm.texts import TextSlice, find_words, lower_ascii, mix, word_hashes
 
 ORDER = 4
 #: Bits of a letter; characters from U+0FFF on share letters by hash. Letter 0 stands before the text.
@@ -30,6 +34,12 @@ SHARD_GRAMS, TASK_CHARS = 1_000_000, 32_000_000
 TAIL, SLACK_BITS = 0.005, 0.25
 #: Weight, in characters, of the language's usual value in a text's mean; it steadies short texts.
 PRIOR_CHARS = 200
+#: Groups of distances to a word's last occurrence in its text: none, 1 word, 2-3, 4-7 and so on.
+DISTANCES = 12
+#: Weight, in words, of all trusted text in a language's distances, and of the usual value in a text's mean.
+PRIOR_RETURNS, PRIOR_WORDS = 1000, 10
+#: Bits a word by which distances may be more surprising than in nearly all trusted texts.
+RETURN_SLACK = 0.5
 
 
 def letter_grams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +176,26 @@ def text_perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return sums.groupBy("row_key").agg(F.sum("bits").alias("bits"), F.sum("chars").alias("chars"))
 
 
+def word_returns(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``row_key`` (from ``doc_id``) and ``returns``, the number of words in each group of distances."""
+
+    def count(ids: pa.Array, part: TextSlice) -> dict[str, object]:
+        data = lower_ascii(part.data)
+        words = find_words(data, part.offsets)
+        row = np.repeat(np.arange(part.rows), np.diff(words.first))
+        keys = mix(word_hashes(data, words) + row.astype(np.uint64))
+        order = np.argsort(keys, kind="stable")
+        again = keys[order[1:]] == keys[order[:-1]]
+        steps = np.zeros(len(order), dtype=np.int64)
+        steps[order[1:][again]] = np.diff(order)[again]
+        group = np.minimum(np.frexp(steps)[1], DISTANCES - 1)
+        counts = np.bincount(row * DISTANCES + group, minlength=part.rows * DISTANCES)
+        bounds = np.arange(0, len(counts) + 1, DISTANCES, dtype=np.int32)
+        return {"row_key": ids, "returns": pa.ListArray.from_arrays(bounds, counts)}
+
+    return map_texts(docs, count, "row_key long, returns array<long>", carry=carry)
+
+
 def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
     """Bounds of runs of equal values."""
     cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
@@ -203,35 +233,54 @@ def _unpacked(data: bytes) -> list[np.ndarray]:
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``bits_per_char``, ``perplexity`` and ``kept`` of every document.
 
-    ``trusted_ids`` has the ``doc_id`` of documents known to be good; the model
+    ``trusted_ids`` has the ``doc_id`` of documents known to be good; the models
     and each language's limits come from all of them. A document is kept if
-    its bits a character lie between the language's limits. A language without
-    trusted documents takes the limits of all. NULL and empty texts have
-    neither bits nor perplexity and are not kept. Repeated rows are judged alike.
+    its bits a character lie between the language's limits and its words
+    return at usual distances. A language without trusted documents takes the
+    limits of all. NULL and empty texts have neither bits nor perplexity and
+    are not kept. Repeated rows are judged alike.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     trusted = docs.join(broadcast_if_small(ids), "doc_id", "left_semi")
     sums = text_perplexities(docs, trusted).checkpoint()
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("lang", F.lit("")).alias("lang"))
+    row_key, lang = F.xxhash64("doc_id", "text"), F.coalesce("lang", F.lit("")).alias("lang")
+    rows = word_returns(docs.select(row_key.alias("doc_id"), "text", F.col("doc_id").alias("id"), lang), ("id", "lang"))
+    rows = rows.withColumnRenamed("id", "doc_id")
     judged = rows.join(sums, "row_key", "left").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     judged = judged.withColumn("own", F.col("bits") / F.col("chars")).checkpoint()
 
     good = judged.where("trusted and own is not null")
-    usual = broadcast_if_small(good.groupBy("lang").agg(F.percentile_approx("own", 0.5).alias("usual")).checkpoint())
-    overall = good.agg(F.percentile_approx("own", 0.5)).first()[0]
+    median = F.percentile_approx("own", 0.5).alias("usual")
+    returns = [F.col("returns")[i] for i in range(DISTANCES)]
+    known = F.array(*map(F.sum, returns)).alias("known")
+    overall, counts = good.agg(median, known).first()
+    shares = np.array([(n or 0) + 1 for n in counts], dtype=float)
+    shares /= shares.sum()
+    smooth = [F.col("known")[i] + PRIOR_RETURNS * float(share) for i, share in enumerate(shares)]
+    costs = F.array(*[F.log2(sum(smooth[1:], smooth[0]) / n) for n in smooth]).alias("costs")
+    usual = broadcast_if_small(good.groupBy("lang").agg(median, known).select("lang", "usual", costs).checkpoint())
     steady = (F.col("bits") + PRIOR_CHARS * F.coalesce("usual", F.lit(overall).cast("double"))) / (F.col("chars") + PRIOR_CHARS)
-    judged = judged.join(usual, "lang", "left").withColumn("steady", steady).checkpoint()
+    cost = F.coalesce("costs", F.array(*[F.lit(float(c)) for c in -np.log2(shares)]))
+    spent = [n * cost[i] for i, n in enumerate(returns)]
+    expected = PRIOR_WORDS * float(-(shares * np.log2(shares)).sum())
+    surprise = sum(spent, F.lit(expected)) / sum(returns, F.lit(PRIOR_WORDS))
+    judged = judged.join(usual, "lang", "left").withColumns({"steady": steady, "surprise": surprise})
+    judged = judged.drop("returns", "costs").checkpoint()
     good = judged.where("trusted and own is not null")
     tails = F.percentile_approx("steady", [TAIL, 1 - TAIL], 10_000).alias("tails")
-    limits = broadcast_if_small(good.groupBy("lang").agg(tails).checkpoint())
-    low, high = good.agg(tails).first()[0] or (None, None)
+    farthest = F.percentile_approx("surprise", 1 - TAIL, 10_000).alias("farthest")
+    limits = broadcast_if_small(good.groupBy("lang").agg(tails, farthest).checkpoint())
+    both, most = good.agg(tails, farthest).first()
+    low, high = both or (None, None)
     judged = judged.join(limits, "lang", "left").withColumns(
         {
             "low": F.coalesce(F.col("tails")[0], F.lit(low).cast("double")) - SLACK_BITS,
             "high": F.coalesce(F.col("tails")[1], F.lit(high).cast("double")) + SLACK_BITS,
+            "most": F.coalesce("farthest", F.lit(most).cast("double")) + RETURN_SLACK,
         }
     )
-    kept = F.coalesce(F.col("steady").between(F.col("low"), F.col("high")), F.lit(False))
+    usual_text = F.col("steady").between(F.col("low"), F.col("high")) & (F.col("surprise") <= F.col("most"))
+    kept = F.coalesce(usual_text, F.lit(False))
     return judged.select(
         "doc_id", "lang", F.col("own").alias("bits_per_char"), F.pow(F.lit(2.0), "own").alias("perplexity"), kept.alias("kept")
     )

@@ -26,6 +26,18 @@ def test_unlike_texts_are_rejected(spark):
     assert classify_quality(docs.limit(0), docs.where("doc_id < 60")).collect() == []
 
 
+def test_doubled_words_are_rejected(spark):
+    """Made-up texts of common words; some say every word twice, as a deliberately corrupted text does."""
+    rng = random.Random(5)
+    words = ["".join(rng.choice(["ba", "no", "ti", "re", "lo"]) for _ in range(rng.randrange(2, 5))) for _ in range(2000)]
+    text = lambda size: [rng.choice(words) for _ in range(size)]
+    rows = [(i, " ".join(text(rng.randrange(40, 400))), "en") for i in range(150)]
+    rows += [(200 + i, " ".join(f"{w} {w}" for w in text(20 * (i + 1))), "en") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in classify_quality(docs, docs.where("doc_id < 80")).collect()}
+    assert kept == {doc_id: doc_id < 200 for doc_id, *_ in rows}
+
+
 def test_network_finds_unseen_texts_with_insults(spark, documents):
     """Made-up insults in made-up texts; the last two hundred texts are held out."""
     rng = random.Random(7)
