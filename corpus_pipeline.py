@@ -16,6 +16,9 @@ from ridestack.llm import credentials, exact_duplicates, near_duplicates, packin
 from ridestack.sources.tables import read_table
 from ridestack.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
+#: Documents that share this percentage of their word sequences count as similar.
+SIMILAR_PERCENT = 80
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents like those labelled good."""
@@ -29,7 +32,7 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def blank_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

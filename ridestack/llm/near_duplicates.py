@@ -16,6 +16,7 @@ of which lists the pairs of a bucket:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,18 +29,33 @@ from ridestack.llm.frames import broadcast_if_small, key_groups, map_texts
 from ridestack.llm.texts import SequenceHashes, TextSlice, find_words, lower_ascii, mix, word_hashes
 
 SHINGLE_WORDS = 5
-#: Documents are linked from this percentage of shared shingles on.
+#: Documents are linked from this percentage of shared shingles on, unless another is asked for.
 MIN_PERCENT = 85
 PERMUTATIONS = 64
-#: 25 bands of five values miss a pair at the threshold with a chance of about 4 in 10 million.
-BANDS, BAND_VALUES = 25, 5
-#: Share of equal signature values below which a pair is not compared on its sets: 4.5 standard deviations off.
-MIN_AGREEMENT = 0.70
+#: Highest chance that the bands miss a pair at the threshold.
+MAX_MISS = 4.5e-7
+#: A pair is not compared on its sets if its signatures agree less than the threshold by so many standard deviations.
+DEVIATIONS = 4.75
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 256
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def band_plan(min_percent: int) -> tuple[int, int]:
+    """Number of bands and values in each: the longest bands that miss few enough pairs at the threshold."""
+    for values in range(2 * PERMUTATIONS, 0, -1):
+        bands = math.ceil(math.log(MAX_MISS) / math.log1p(-((min_percent / 100) ** values))) if min_percent < 100 else 1
+        if bands * values <= 2 * PERMUTATIONS:
+            return bands, values
+    raise ValueError(f"signatures are too short to find pairs that share {min_percent} %")
+
+
+def least_agreement(min_percent: int) -> float:
+    """Share of equal signature values below which a pair is not compared on its sets."""
+    share = min_percent / 100
+    return share - DEVIATIONS * math.sqrt(share * (1 - share) / (2 * PERMUTATIONS))
+
+
 def shingle_sets(part: TextSlice) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each row; a text of fewer words is one shingle, an empty one has none."""
     data = lower_ascii(part.data)
@@ -70,17 +86,18 @@ def min_max_signatures(sets: list[np.ndarray]) -> np.ndarray:
     return signatures
 
 
-def _signed(docs: DataFrame) -> DataFrame:
+def _signed(docs: DataFrame, min_percent: int) -> DataFrame:
     """Shingle count, digest of the set, band values and one byte of each signature value."""
+    n_bands, band_values = band_plan(min_percent)
 
     def sign(ids: pa.Array, part: TextSlice) -> dict[str, object]:
         sets = shingle_sets(part)
         filled = np.array([len(s) > 0 for s in sets], dtype=bool)
         signatures = min_max_signatures([s for s in sets if len(s)])
-        bands = np.zeros((len(sets), BANDS), dtype=np.uint64)
-        for band in range(BANDS):
+        bands = np.zeros((len(sets), n_bands), dtype=np.uint64)
+        for band in range(n_bands):
             value = np.full(len(signatures), band, dtype=np.uint64)
-            for i in range(band * BAND_VALUES, (band + 1) * BAND_VALUES):
+            for i in range(band * band_values, (band + 1) * band_values):
                 value = mix(value ^ signatures[:, i])
             bands[filled, band] = value
         sketches = iter(signatures.astype(np.uint8))
@@ -89,7 +106,7 @@ def _signed(docs: DataFrame) -> DataFrame:
             "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
             "digest": pa.array([hashlib.sha256(s.tobytes()).digest()[:16] for s in sets], pa.binary()),
             "bands": pa.ListArray.from_arrays(
-                np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()
+                np.arange(0, bands.size + 1, n_bands, dtype=np.int32), bands.view(np.int64).ravel()
             ),
             "sketch": pa.array([next(sketches).tobytes() if f else b"" for f in filled], pa.binary()),
         }
@@ -109,17 +126,17 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return map_texts(wanted, collect, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+def _linked(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:
     """Whether two sorted sets share enough, exactly."""
-    if 100 * min(len(a), len(b)) < MIN_PERCENT * max(len(a), len(b)):
+    if 100 * min(len(a), len(b)) < min_percent * max(len(a), len(b)):
         return False
     both = np.concatenate([a, b])
     both.sort()
     shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= MIN_PERCENT * (len(both) - shared)
+    return 100 * shared >= min_percent * (len(both) - shared)
 
 
-def _star_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _star_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Confirmed links between members and the smallest member of their bucket."""
     pairs = members.where("node != leader").select("node", "leader").distinct()
     shared = F.size(F.array_intersect("shingles", "others"))
@@ -127,7 +144,7 @@ def _star_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.join(sets, "node")
         .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
         .select("node", "leader", shared.alias("shared"), (F.size("shingles") + F.size("others")).alias("total"))
-        .where(f"100 * shared >= {MIN_PERCENT} * (total - shared)")
+        .where(f"100 * shared >= {min_percent} * (total - shared)")
         .select(F.col("leader").alias("a"), F.col("node").alias("b"))
     )
 
@@ -150,7 +167,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _close_members(dealt: DataFrame, signed: DataFrame) -> DataFrame:
+def _close_members(dealt: DataFrame, signed: DataFrame, min_agreement: float) -> DataFrame:
     """The members that agree enough with one of another component, told by signatures alone."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +178,7 @@ def _close_members(dealt: DataFrame, signed: DataFrame) -> DataFrame:
             close = np.zeros(len(component), dtype=bool)
             for i in range(len(component) - 1):
                 rest = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-                rest = rest[(sketches[rest] == sketches[i]).mean(axis=1) >= MIN_AGREEMENT]
+                rest = rest[(sketches[rest] == sketches[i]).mean(axis=1) >= min_agreement]
                 # A pair that meets in several bands counts in the first.
                 rest = rest[~(bands[rest, :band] == bands[i, :band]).any(axis=1)]
                 close[rest] = True
@@ -175,7 +192,7 @@ def _close_members(dealt: DataFrame, signed: DataFrame) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(choose, "task long, node long, component long")
 
 
-def _cross_links(close: DataFrame, sets: DataFrame) -> DataFrame:
+def _cross_links(close: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Confirmed links that join components within a task's members."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +203,7 @@ def _cross_links(close: DataFrame, sets: DataFrame) -> DataFrame:
             found = []
             for i in range(len(nodes)):
                 for j in range(i + 1, len(nodes)):
-                    if component[i] != component[j] and _linked(sets[i], sets[j]):
+                    if component[i] != component[j] and _linked(sets[i], sets[j], min_percent):
                         component[component == component[j]] = component[i]
                         found.append((nodes[i], nodes[j]))
             if found:
@@ -197,16 +214,16 @@ def _cross_links(close: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
-    Documents are linked when they share at least ``MIN_PERCENT`` percent of
+    Documents are linked when they share at least ``min_percent`` percent of
     all their distinct shingles, ``A``-``Z`` in lower case. ``component_id`` is
     the smallest ``doc_id`` reachable, and the document that has it is kept.
     NULL and blank texts are linked with nothing. Rows with one ``doc_id``
     count as linked; a row without one is kept if no equal text has an id.
     """
-    signed = _signed(docs).checkpoint()
+    signed = _signed(docs, min_percent).checkpoint()
     classes = (
         signed.where("n_shingles > 0")
         .groupBy("digest")
@@ -220,11 +237,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = placed.join(shared.drop("last"), "bucket").checkpoint()
     sets = _full_sets(docs, members.select("node").distinct()).checkpoint()
 
-    links = _star_links(members, sets).checkpoint()
+    links = _star_links(members, sets, min_percent).checkpoint()
     components = connected_components(links)
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    close = _close_members(_block_pairs(labelled), nodes)
-    links = links.unionByName(_cross_links(close, sets))
+    close = _close_members(_block_pairs(labelled), nodes, least_agreement(min_percent))
+    links = links.unionByName(_cross_links(close, sets, min_percent))
     components = connected_components(links)
 
     by_class = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
@@ -235,7 +252,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One document of each group, all columns unchanged; rows without ``doc_id`` always stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs, min_percent).where("not kept").select("doc_id").distinct()
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)

@@ -1,9 +1,10 @@
 import random
 
+import corpus_pipeline
 from ridestack.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicates
 
 
-def expected(rows):
+def expected(rows, percent=85):
     """All pairs of shingle sets compared, then components by repeated merging."""
     sets = {}
     for doc_id, text in rows:
@@ -14,7 +15,7 @@ def expected(rows):
     ids = sorted(sets)
     for i in ids:
         for j in ids:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((component[i], component[j]))
                 component = {d: low if c == high else c for d, c in component.items()}
     return sorted((d, len(sets[d]), component[d], component[d] == d) for d in ids)
@@ -36,6 +37,15 @@ def test_groups_match_comparing_all_pairs(documents):
     assert found == expected(rows)
     kept = {r.doc_id for r in drop_near_duplicates(documents(rows)).collect()}
     assert kept == {d for d, _, _, k in found if k}
+    assert sorted(tuple(r) for r in near_duplicates(documents(rows), 80).collect()) == expected(rows, 80)
+
+
+def test_corpus_has_one_of_texts_that_share_four_fifths(spark, documents):
+    """Made-up texts of 100 word sequences, 10 of them changed: 90 of 110 are shared."""
+    words = [f"w{i}" for i in range(104)]
+    changed = [f"new{i}" if i in (30, 70) else w for i, w in enumerate(words)]
+    docs = documents([(1, " ".join(words)), (2, " ".join(changed)), (3, "quite another text")])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 3]
 
 
 def test_odd_rows(documents):
