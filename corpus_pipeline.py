@@ -21,8 +21,9 @@ SIMILAR_PERCENT = 80
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents like those labelled good."""
-    return quality_classifier.drop_low_quality(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
+    """Documents like those labelled good, each row with a key by which later stages tell it from all others."""
+    good = quality_classifier.drop_low_quality(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
+    return good.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

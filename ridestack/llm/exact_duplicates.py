@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.frames import broadcast_if_small, map_texts
+from ridestack.llm.frames import keep_one_row, map_texts, with_row_keys
 from ridestack.llm.texts import lower_ascii
 
 #: Entries of a task's own index before it passes them on and starts anew.
@@ -164,6 +164,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, all columns unchanged; rows without ``doc_id`` always stay."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of equal texts, that with the largest ``doc_id``; all columns unchanged."""
+    keyed = with_row_keys(docs)
+    digests = exact_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = digests.where("group_size > 1").select(F.col("doc_id").alias("row_key"), F.col("digest").alias("group"))
+    largest = F.max(F.struct("doc_id", "row_key"))["row_key"]
+    return keep_one_row(keyed, groups, largest).select(*docs.columns)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.llm.texts import SLICE_BYTES, TextSlice, text_slices
@@ -51,6 +51,25 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Rows with a ``row_key`` each; rows that have none yet are stored with it, so that it stays the same."""
+    if "row_key" in docs.columns:
+        return docs
+    return docs.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+
+
+def keep_one_row(docs: DataFrame, groups: DataFrame, first: Column) -> DataFrame:
+    """``docs`` with one row of each group; all others are dropped by ``row_key``.
+
+    ``groups`` has the ``row_key`` and ``group`` of every row. ``first`` is an
+    aggregate over ``doc_id`` and ``row_key`` that gives the key of the row to keep.
+    """
+    rows = groups.join(docs.select("row_key", "doc_id"), "row_key").checkpoint()
+    kept = rows.groupBy("group").agg(first.alias("kept_key"), F.count("*").alias("size")).where("size > 1")
+    dropped = rows.join(kept, "group").where("row_key != kept_key").select("row_key").checkpoint()
+    return docs.join(broadcast_if_small(dropped), "row_key", "left_anti")
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows of equal ``key``, one table each, from batches sorted by that key; groups must fit in memory."""
     rest: list[pa.RecordBatch] = []

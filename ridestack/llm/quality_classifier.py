@@ -287,6 +287,14 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, all columns unchanged; rows without ``doc_id`` always stay."""
-    rejected = classify_quality(docs, trusted_ids).where("not kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti").select(*docs.columns)
+    """The rows that the classifier keeps, all columns unchanged.
+
+    Each row is judged by its own text, whether its ``doc_id`` is missing or
+    repeated. Rows equal in id, text and language share a key and a verdict.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.isnull("text"), "lang"))
+    ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+    trusted = keyed.join(broadcast_if_small(ids), "doc_id", "left_semi").select(F.col("row_key").alias("doc_id")).checkpoint()
+    verdicts = classify_quality(keyed.select(F.col("row_key").alias("doc_id"), "text", "lang"), trusted)
+    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(broadcast_if_small(rejected), "row_key", "left_anti").select(*docs.columns)

@@ -1,6 +1,6 @@
 import random
 
-from ridestack.llm.quality_classifier import classify_quality, count_grams, log_probabilities
+from ridestack.llm.quality_classifier import classify_quality, count_grams, drop_low_quality, log_probabilities
 from ridestack.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -24,6 +24,8 @@ def test_unlike_texts_are_rejected(spark):
     kept = {r.doc_id: r.kept for r in classify_quality(docs, docs.where("doc_id < 60")).collect()}
     assert kept == {doc_id: doc_id < 120 for doc_id, *_ in rows}
     assert classify_quality(docs.limit(0), docs.where("doc_id < 60")).collect() == []
+    without_ids = docs.selectExpr("if(doc_id < 60, doc_id, null) as doc_id", "text", "lang")
+    assert drop_low_quality(without_ids, docs.where("doc_id < 60")).count() == 120
 
 
 def test_doubled_words_are_rejected(spark):

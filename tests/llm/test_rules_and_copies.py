@@ -2,6 +2,7 @@ import random
 
 from ridestack.llm.credentials import find_credentials, infer_automaton, redact_credentials
 from ridestack.llm.exact_duplicates import CuckooIndex, drop_exact_duplicates, exact_duplicates
+from ridestack.llm.near_duplicates import drop_near_duplicates
 from ridestack.llm.url_rules import judge_urls
 
 
@@ -23,10 +24,19 @@ def test_largest_id_of_equal_texts_stays(documents):
         (1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 5, 2, False), (5, 5, 2, True),
         (9, 9, 2, True), (None, 9, 2, False), (None, None, 1, True), (6, 6, 1, True),
     }
-    assert sorted(r.doc_id or 0 for r in drop_exact_duplicates(documents(rows)).collect()) == [0, 0, 2, 3, 5, 6, 9]
+    assert sorted(r.doc_id or 0 for r in drop_exact_duplicates(documents(rows)).collect()) == [0, 2, 3, 5, 6, 9]
     assert exact_duplicates(documents([])).collect() == []
 
 
+def test_one_row_stays_of_repeated_deliveries(documents):
+    """Made-up rows: one received twice, one id with two texts, and copies without an id."""
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (1, long), (2, "own text"), (2, "copied text"), (3, "copied text"), (None, long), (None, "x y"), (None, "x y")]
+    left = lambda docs: sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    assert left(drop_exact_duplicates(documents(rows))) == [(0, "x y"), (1, long), (2, "own text"), (3, "copied text")]
+    assert left(drop_near_duplicates(documents(rows))) == [(0, "x y"), (1, long), (2, "copied text"), (2, "own text")]
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("a.com/x/", "block"), ("b.a.com/x/y", "allow")], "rule string, verdict string")
     urls = {
