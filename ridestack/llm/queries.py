@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, quality_classifier, quality_rules
-from ridestack.llm import repeated_passages, token_encoding, toxicity, url_rules
+from ridestack.llm import repeated_passages, token_alignment, token_encoding, toxicity, url_rules, web_archives
 from ridestack.sources.tables import read_table
-from ridestack.sources.workspace import ensure_checkpoint_dir
+from ridestack.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
 #: URL rules as host and path, each with its verdict.
 URL_RULES = [
@@ -118,3 +118,26 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates.exact_duplicates(_documents(spark, folder)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies pair up in every document, with a digest of the aligned groups."""
+    paths = _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.align_tokenizers(_documents(spark, folder), *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archives it was written to; payloads are measured anew."""
+    ensure_checkpoint_dir(spark)
+    archives = web_archives.write_archives(read_table(spark, folder, "pages"), new_run_dir(spark, "web-archives"))
+    stored = F.col("payload").isNotNull()
+    return web_archives.read_archives(archives).select(
+        "page_id",
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, web_archives.payload_digest("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
