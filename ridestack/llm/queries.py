@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, quality_classifier, quality_rules
-from ridestack.llm import repeated_passages, token_alignment, token_encoding, toxicity, url_rules, web_archives
+from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, phrases, quality_classifier
+from ridestack.llm import quality_rules, repeated_passages, token_alignment, token_encoding, toxicity, url_rules, web_archives
 from ridestack.sources.tables import read_table
 from ridestack.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
@@ -129,6 +129,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(_documents(spark, folder))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the web archives it was written to; payloads are measured anew."""
     ensure_checkpoint_dir(spark)
