@@ -47,7 +47,7 @@ def _slice_words(langs: pa.Array, part: TextSlice, seed: int) -> tuple[np.ndarra
     spelled = np.frombuffer(b"".join(names), np.uint8)
     lang_ids = word_hashes(spelled, Words(ends - [len(name) for name in names], ends, None), seed)
     rows = np.repeat(np.arange(part.rows), np.diff(words.first))
-    ids = mix(word_hashes(data, words, seed) + lang_ids[rows])
+    ids = mix(word_hashes(data, words, seed) + mix(lang_ids)[rows])
     breaks = np.append(0, np.cumsum(data == 0x0A))
     return data, words, ids, breaks[words.starts] + rows
 

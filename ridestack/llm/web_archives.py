@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 #: An archive is closed once it has so many bytes.
 ARCHIVE_BYTES = 1 << 30
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+#: No more tasks than this read blocks; each may read several.
+MAX_TASKS = 100_000
 #: Rows that share a payload are dealt to so many groups when they look for its response.
 SALTS = 16
 #: Payload bytes in one batch of records.
@@ -191,6 +193,11 @@ def _candidates(path: str, start: int, size: int, block_bytes: int) -> tuple[np.
     return starts, ends
 
 
+def _tasks(archives: DataFrame, block_bytes: int) -> int:
+    blocks = archives.agg(F.sum(F.ceil(F.col("bytes") / block_bytes))).first()[0] or 1
+    return min(int(blocks), MAX_TASKS)
+
+
 def _entries(archives: DataFrame, block_bytes: int) -> DataFrame:
     """For each block with a record: ``path``, ``bytes``, and ``at``, where its first true record starts."""
 
@@ -205,8 +212,11 @@ def _entries(archives: DataFrame, block_bytes: int) -> DataFrame:
     blocks = archives.where("bytes > 0").select(
         "path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(block_bytes).cast("long"))).alias("start")
     )
-    links = blocks.repartition("path", "start").mapInArrow(search, "path string, at long, next long").checkpoint()
-    starts = links.select("path", "at")
+    # Spark takes the size of these rows for that of their payloads: a fixed number of tasks keeps it from
+    # reading all blocks in one, and the hint from broadcasting all links.
+    dealt = blocks.repartition(_tasks(archives, block_bytes))
+    links = dealt.mapInArrow(search, "path string, at long, next long").checkpoint().hint("merge")
+    starts = links.select("path", "at").hint("merge")
     reached = starts.where("at = 0")
     # After each round the links reach twice as many blocks ahead, and so do the places reached.
     while True:
@@ -216,8 +226,8 @@ def _entries(archives: DataFrame, block_bytes: int) -> DataFrame:
             break
         reached = reached.unionByName(further).checkpoint()
         ahead = links.select("path", F.col("at").alias("next"), F.col("next").alias("then"))
-        links = links.join(ahead, ["path", "next"]).select("path", "at", F.col("then").alias("next")).checkpoint()
-    return archives.join(reached, "path")
+        links = links.join(ahead, ["path", "next"]).select("path", "at", F.col("then").alias("next")).checkpoint().hint("merge")
+    return archives.join(reached.hint("merge"), "path")
 
 
 def _number(urn: str | None) -> int | None:
@@ -276,4 +286,4 @@ def read_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
                     yield batch_of(rows)
 
     entries = _entries(archives, block_bytes).select("path", "bytes", "at")
-    return entries.repartition("path", "at").mapInArrow(read, _RECORDS)
+    return entries.repartition(_tasks(archives, block_bytes)).mapInArrow(read, _RECORDS)
