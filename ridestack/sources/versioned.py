@@ -46,11 +46,18 @@ class Folder:
 
 
 class VersionedTable:
+    """The latest version when first used, and after that the versions that this object commits."""
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, partitions: tuple[str, ...]):
         self.spark, self.root, self.schema, self.partitions = spark, root.rstrip("/"), schema, partitions
+        self._known: tuple[int, int, list[Folder]] | None = None
 
     def _latest(self) -> tuple[int, int, list[Folder]]:
         """Number of the latest version, the last batch that it holds (-1: none) and its folders."""
+        self._known = self._known or self._read_latest()
+        return self._known
+
+    def _read_latest(self) -> tuple[int, int, list[Folder]]:
         versions = layers.read_layer_or_empty(self.spark, f"{self.root}/versions", VERSION_SCHEMA)
         number = versions.agg(F.max("version")).first()[0]
         if number is None:
@@ -66,14 +73,15 @@ class VersionedTable:
         return self._latest()[1] >= batch
 
     def read(self, partitions: set[str] | None = None) -> DataFrame:
-        """The table's rows, with each row's ``partition`` as text; all of them or those of the given partitions."""
+        """The table's rows, with the ``partition`` and ``file`` of each; all of them or those of the given partitions."""
         names = [f.name for f in self.folders() if partitions is None or f.partition in partitions]
         if not names:
-            return self.spark.createDataFrame([], self.schema).withColumn("partition", F.lit(None).cast("string"))
+            place = F.lit(None).cast("string")
+            return self.spark.createDataFrame([], self.schema).withColumns({"partition": place, "file": place})
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
         rows = reader.parquet(*[f"{self.root}/data/{name}" for name in names])
         place = F.regexp_extract(F.col("_metadata.file_path"), r"/step=\d+/(.*)/[^/]*$", 1)
-        return rows.select(*self.schema.fieldNames(), place.alias("partition"))
+        return rows.select(*self.schema.fieldNames(), place.alias("partition"), F.col("_metadata.file_path").alias("file"))
 
     def commit(self, rows: DataFrame, replaced: set[str] = frozenset(), batch: int | None = None) -> None:
         """Add ``rows`` in place of all rows of the ``replaced`` partitions.
@@ -93,6 +101,7 @@ class VersionedTable:
         listed = [(*folder, batch) for folder in kept] or [(None, 0, 0, batch)]
         version = self.spark.createDataFrame(listed, StructType(VERSION_SCHEMA.fields[:-1]))
         version.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/versions/version={step}")
+        self._known = step, batch, [Folder(*folder) for folder in kept]
 
     def scattered(self, spare_files: int = 0, rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
         """Partitions with more files than their rows need, and how many they need."""

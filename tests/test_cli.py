@@ -28,9 +28,12 @@ def test_quarantine_path_equal_to_silver_is_refused(data_dir, scratch):
     assert out.returncode != 0 and "overlaps" in out.stderr
 
 
-def test_stream_gold_from_the_command_line(data_dir, scratch):
+def test_stream_gold_from_the_command_line(spark, data_dir, scratch):
     import shutil
 
+    from ridestack import reports
+    from ridestack.streaming import gold_stream
+
     # A stream reads a folder of committed files, so the table is placed in one.
     bronze = f"{scratch}/bronze"
     os.makedirs(bronze)
@@ -38,7 +41,9 @@ def test_stream_gold_from_the_command_line(data_dir, scratch):
     out = run("stream-gold", "--bronze", bronze, "--target", f"{scratch}/hourly", "--checkpoint", f"{scratch}/ckpt",
               "--layout", "records")
     assert out.returncode == 0, out.stderr[-2000:]
-    assert any(p.startswith("pickup_month_start=") for p in os.listdir(f"{scratch}/hourly"))
+    got = gold_stream.read_gold_table(spark, gold_stream.HOURLY_DEMAND, f"{scratch}/hourly")
+    want = reports.hourly_demand_report(spark, f"{data_dir}/sf0.001")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_late_refresh_from_the_command_line(spark, data_dir, scratch):

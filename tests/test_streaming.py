@@ -44,16 +44,28 @@ def test_silver_stream_restart_neither_loses_nor_repeats(spark, data_dir, scratc
     for drop in drops(spark, folder):
         drop.repartition(4).write.mode("append").parquet(bronze)
     paths = silver_stream.SilverStreamPaths.under(f"{scratch}/lake")
-    queries = silver_stream.start_silver_append(spark, bronze, paths, max_files_per_trigger=1)
+    query = silver_stream.start_silver_append(spark, bronze, paths, max_files_per_trigger=1)
     deadline = time.time() + 120
-    while not all(q.recentProgress for q in queries) and time.time() < deadline:
+    while not query.recentProgress and time.time() < deadline:
         time.sleep(0.05)
-    for q in queries:
-        q.stop()
+    query.stop()
     silver_stream.append_silver(spark, bronze, paths)
     assert same(silver_stream.read_stream_silver(spark, paths), reports.valid_trips_report(spark, folder))
 
 
+def test_files_per_month_stay_bounded_over_many_batches(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(silver_stream, "SPARE_FILES", 2)
+    folder = f"{data_dir}/sf0.001"
+    paths = silver_stream.SilverStreamPaths.under(f"{scratch}/lake")
+    table = silver_stream.streamed_layers(spark, paths)
+    enriched = reports.enriched(spark, folder)
+    for batch in range(6):
+        part = enriched.where(F.pmod(F.xxhash64("trip_id"), F.lit(6)) == batch)
+        silver_stream.append_batch(table, part, batch)
+        assert all(r.files <= 3 for r in silver_stream.silver_files(spark, paths).collect())
+    assert same(silver_stream.read_stream_silver(spark, paths), reports.valid_trips_report(spark, folder))
+
+
 def test_streaming_hourly_demand_equals_batch(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     bronze, target, ckpt = f"{scratch}/bronze", f"{scratch}/hourly", f"{scratch}/ckpt"
