@@ -13,11 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.operators import analyses, insights, line_defects, marts, movement, quality, timeseries
+from ridestack.operators import analyses, insights, line_defects, marts, movement, neighbours, quality, timeseries
 from ridestack.operators.enrich import enrich_trips, parse_datetimes
 from ridestack.schema import RAW_TRIP_COLUMNS
 from ridestack.session import configure
 from ridestack.sources import tables
+from ridestack.sources.workspace import ensure_checkpoint_dir
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +322,18 @@ def pickup_hotspots_report(spark: SparkSession, folder: str) -> DataFrame:
     return movement.pickup_hotspots(silver(spark, folder))
 
 
+def shared_ride_potential_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per hour that could have shared a vehicle with another one."""
+    ensure_checkpoint_dir(spark)
+    return neighbours.shared_ride_potential(silver(spark, folder))
+
+
+def same_trip_records_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that describe one trip though their ids differ or are missing."""
+    ensure_checkpoint_dir(spark)
+    return neighbours.same_trip_records(silver(spark, folder))
+
+
 # Monitoring ---------------------------------------------------------------
 
 
