@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.schema import RAW_TRIP_SCHEMA
+from ridestack.sources.landing import JSON_KINDS, json_objects
 
 #: A cell in quotes, within which a quote is doubled; text may follow the closing quote.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 #: A cell after its comma: in quotes, opened by a quote that nothing closes, or plain.
 _CELL = rf'(?s),({_QUOTED}[^,]*+|".*|[^,]*+)'
-#: Kinds of JSON values that fit a column type.
-_JSON_KINDS = {"string": "STRING", "int": "BIGINT", "double": "BIGINT|DOUBLE|FLOAT|DECIMAL.*"}
 
 
 def _defect(reason: str, column: str | None = None) -> Column:
@@ -45,7 +44,7 @@ def _json_defects() -> Column:
     bad = []
     for field in RAW_TRIP_SCHEMA.fields:
         kind = F.schema_of_variant(F.col("values")[field.name])
-        right = _JSON_KINDS[field.dataType.simpleString()]
+        right = JSON_KINDS[field.dataType.simpleString()]
         wrong = ~kind.rlike(f"^({right}|VOID)$")
         if right == "BIGINT":
             wrong |= (kind == "BIGINT") & F.try_variant_get(F.col("values")[field.name], "$", "int").isNull()
@@ -66,17 +65,7 @@ def landing_line_defects(lines: DataFrame) -> DataFrame:
     csv = filled.where(F.col("file_name").endswith(".csv") & (F.col("line_no") > 1)).select(
         *keys, F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_CELL), F.lit(1)).alias("cells")
     )
-    values = ", ".join(f"{name} variant" for name in RAW_TRIP_SCHEMA.fieldNames())
-    # Inside brackets, anything but a single complete value is no list of one object.
-    listed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), f"array<struct<{values}>>", {"mode": "PERMISSIVE"})
-    json = (
-        filled.where(F.col("file_name").endswith(".json"))
-        .select(*keys, "line", listed.alias("listed"))
-        .select(
-            *keys,
-            F.get("listed", F.lit(0)).alias("values"),
-            F.coalesce((F.size("listed") == 1) & F.get("listed", F.lit(0)).isNotNull(), F.lit(False)).alias("is_object"),
-        )
-    )
+    json = filled.where(F.col("file_name").endswith(".json")).select(*keys, json_objects("line").alias("values"))
+    json = json.withColumn("is_object", F.col("values").isNotNull())
     found = csv.select(*keys, F.inline(_csv_defects())).unionByName(json.select(*keys, F.inline(_json_defects())))
     return found

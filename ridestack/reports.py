@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.operators import analyses, insights, line_defects, marts, movement, neighbours, quality, timeseries
+from ridestack.operators import analyses, insights, level_shifts, line_defects, marts, movement, neighbours, quality, timeseries
 from ridestack.operators.enrich import enrich_trips, parse_datetimes
 from ridestack.schema import RAW_TRIP_COLUMNS
 from ridestack.session import configure
@@ -304,6 +304,25 @@ def arrival_model_report(spark: SparkSession, folder: str, split_date: dt.date |
     return arrival_model.arrival_model(silver(spark, folder), split_date or analyses.default_as_of().replace(day=1))
 
 
+# Time series --------------------------------------------------------------
+
+
+def demand_before_pickup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid trip with the demand of the latest finished hour in its borough."""
+    trips = silver(spark, folder)
+    return timeseries.demand_before_pickup(trips, marts.hourly_demand(trips))
+
+
+def trips_under_way_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way in every minute."""
+    return timeseries.trips_under_way(silver(spark, folder))
+
+
+def demand_level_shifts_report(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Lasting levels of weekly demand per hour and borough, over the 24 weeks before ``as_of``."""
+    return level_shifts.demand_level_shifts(silver(spark, folder), as_of or analyses.default_as_of())
+
+
 # Movement -----------------------------------------------------------------
 
 

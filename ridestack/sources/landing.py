@@ -18,7 +18,7 @@ given) and ``source_file``, the full path of the file it came from.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestack.schema import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
@@ -27,29 +27,26 @@ from ridestack.session import configure
 FORMATS = ("csv", "json")
 
 
-#: JSON lines from this size on do not fit Spark's parsed form and are read column by column.
-MAX_PARSED_BYTES = 16_000_000
+#: Kinds of JSON values that fit a column type.
+JSON_KINDS = {"string": "STRING", "int": "BIGINT", "double": "BIGINT|DOUBLE|FLOAT|DECIMAL.*"}
+
+
+def json_objects(line: str) -> Column:
+    """The raw trip values of a text column as variants; NULL unless the text is exactly one complete JSON object."""
+    values = ", ".join(f"{name} variant" for name in RAW_TRIP_COLUMNS)
+    # Inside brackets, anything but a single complete value is no list of one object.
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{values}>>", {"mode": "PERMISSIVE"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """The 18 raw columns of each non-blank JSON text in ``value``."""
-    # Inside brackets, anything but a single complete value shows as another kind or number of elements.
-    parsed = lines.where(F.col("value").rlike(r"\S")).withColumn(
-        "parsed", F.when(F.octet_length("value") < MAX_PARSED_BYTES, F.expr("try_parse_json(concat('[', value, ']'))"))
-    )
-    one = F.expr("schema_of_variant(parsed) like 'ARRAY<OBJECT<%' and variant_get(parsed, '$[1]', 'variant') is null")
-    # The parsed form also refuses repeated keys, of which the last one counts.
-    keys = F.json_object_keys("value")
-    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
-    other = F.col("parsed").isNull() & (repeated | (F.octet_length("value") >= MAX_PARSED_BYTES))
-    loose = F.when(other, F.from_json("value", RAW_TRIP_SCHEMA))
+    parsed = lines.where(F.col("value").rlike(r"\S")).withColumn("object", json_objects("value"))
     columns = []
     for field in RAW_TRIP_SCHEMA.fields:
-        kind = field.dataType.simpleString()
-        value = f"variant_get(parsed, '$[0].{field.name}', 'variant')"
-        right = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "rlike '^(BIGINT|DOUBLE|FLOAT|DECIMAL)'"}[kind]
-        typed = F.expr(f"case when schema_of_variant({value}) {right} then try_variant_get(parsed, '$[0].{field.name}', '{kind}') end")
-        columns.append(F.when(one, typed).otherwise(loose[field.name]).alias(field.name))
+        kind, value = field.dataType.simpleString(), F.col("object")[field.name]
+        right = F.schema_of_variant(value).rlike(f"^({JSON_KINDS[kind]})$")
+        columns.append(F.when(right, F.try_variant_get(value, "$", kind)).alias(field.name))
     return parsed.select(*columns)
 
 

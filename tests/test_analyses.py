@@ -139,3 +139,12 @@ def test_no_python_in_any_report_plan(spark, data_dir, name):
     kwargs = {"as_of": AS_OF} if "as_of" in fn.__code__.co_varnames else {}
     plan = plan_of(fn(spark, f"{data_dir}/sf0.001", **kwargs))
     assert not any(k in plan for k in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"))
+
+
+def test_speed_rounds_half_up_from_exact_values(spark):
+    # 0.87 miles in 8 minutes are 0.10875 a minute; 1.005 miles in 2 minutes are exactly 0.5025.
+    rides = [(0.87, 8, 0.109), (1.005, 2, 0.503), (4.29, 20, 0.215), (0.5, 60, 0.008)]
+    for distance, minutes, speed in rides:
+        start = dt.datetime(2024, 3, 15, 8)
+        trip = trips(spark, {"trip_distance": distance, "pickup_datetime": str(start), "dropoff_datetime": str(start + dt.timedelta(minutes=minutes))})
+        assert analyses.fare_features(valid_trips(enrich_trips(trip))).first().speed_miles_per_min == speed

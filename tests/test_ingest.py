@@ -156,3 +156,19 @@ def test_quotes_inside_quoted_cells(spark, scratch):
     found = landing.read_landing(spark, f"{scratch}/landing").orderBy("trip_id").collect()
     assert [r["vendor_id"] for r in found] == ['say "hi", ok', "ends in \\"]
     assert all(r["fare_amount"] is not None for r in found)
+
+
+def test_json_lines_follow_one_rule_at_any_length(spark, scratch):
+    # Made-up lines, with keys that occur twice and some longer than 16 million characters.
+    long = "x" * 17_000_000
+    lines = [
+        '{"trip_id": 7, "fare_amount": 1.5}',
+        '{"trip_id": 7, "fare_amount": 2.5, "driver_note": "%s"}' % long,
+        '{"trip_id": "a", "trip_id": 7, "fare_amount": 3.5}',
+        '{"trip_id": 7, "trip_id": "b", "fare_amount": 4.5}',
+        '{"trip_id": "%s", "fare_amount": 5.5}' % long,
+        '{"trip_id": "c", "fare_amount": 6.5, "driver_note": "%s"} and more' % long,
+    ]
+    write(f"{scratch}/in/long.json", lines)
+    found = {(r.fare_amount, r.trip_id if r.trip_id is None else r.trip_id[:1]) for r in landing.read_landing(spark, f"{scratch}/in", "json").collect()}
+    assert found == {(1.5, None), (2.5, None), (3.5, None), (4.5, "b"), (5.5, "x"), (None, None)}
