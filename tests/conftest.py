@@ -36,27 +36,27 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
 
 
-# The default test trip; every example changes one or two fields of it.
+# A made-up evening ride from Queens to Brooklyn; every example changes some of its fields.
 DEFAULT_TRIP = {
-    "trip_id": "T1",
-    "vendor_id": "1",
-    "pickup_datetime": "2024-03-15 08:30:00",
-    "dropoff_datetime": "2024-03-15 08:55:00",
-    "passenger_count": 2,
-    "pickup_longitude": -73.985,
-    "pickup_latitude": 40.748,
-    "dropoff_longitude": -73.960,
-    "dropoff_latitude": 40.770,
-    "trip_distance": 3.5,
-    "fare_amount": 14.0,
-    "tip_amount": 2.0,
+    "trip_id": "5b205898c925b464",
+    "vendor_id": "V012",
+    "pickup_datetime": "2024-04-09 17:05:00",
+    "dropoff_datetime": "2024-04-09 17:23:00",
+    "passenger_count": 1,
+    "pickup_longitude": -73.8821,
+    "pickup_latitude": 40.7427,
+    "dropoff_longitude": -73.9442,
+    "dropoff_latitude": 40.6781,
+    "trip_distance": 6.2,
+    "fare_amount": 27.9,
+    "tip_amount": 4.5,
     "tolls_amount": 0.0,
-    "total_amount": 16.5,
-    "payment_type": "1",
-    "pickup_borough": "Manhattan",
-    "dropoff_borough": "Manhattan",
+    "total_amount": 33.9,
+    "payment_type": "CRD",
+    "pickup_borough": "Queens",
+    "dropoff_borough": "Brooklyn",
     "rate_code": "1",
-    "source_file": "landing/trips/dt=2024-03-16/trips-p000.csv",
+    "source_file": "landing/trips/dt=2024-04-10/trips-p000.csv",
     "arrived_at": None,
 }
 

@@ -1,202 +1,80 @@
+"""Enriched columns against a plain Python reading of the same trips."""
+
 import datetime as dt
+import itertools
+import math
+import re
 
 import pytest
 
-from ridestack.operators.enrich import enrich_trips, parse_datetimes
+from ridestack.operators.enrich import enrich_trips
 from tests.conftest import trips
 
-
-def one(spark, **change):
-    return enrich_trips(trips(spark, change)).first()
-
-
-class TestParseDatetimes:
-    def test_types_are_timestamps(self, spark):
-        df = parse_datetimes(trips(spark))
-        types = dict(df.dtypes)
-        assert types["pickup_datetime"] == "timestamp"
-        assert types["dropoff_datetime"] == "timestamp"
-
-    def test_value(self, spark):
-        assert one(spark)["pickup_datetime"] == dt.datetime(2024, 3, 15, 8, 30)
-
-    @pytest.mark.parametrize(
-        "text",
-        [
-            "not-a-date",
-            "",
-            "   ",
-            None,
-            "2024-03-15T08:30:00Z",
-            "2024-03-15T08:30:00",
-            "03/15/2024 08:30",
-            "2024-3-15 08:30:00",
-            "2024-03-15 8:30:00",
-            "2024-03-15 08:30:00.250",
-            "2024-02-30 10:00:00",
-            "2024-13-01 08:00:00",
-            "2024-03-15 08:30:00 driver note",
-            " 2024-03-15 08:30:00",
-            "2024-03-15 24:00:00",
-        ],
-    )
-    def test_bad_text_is_null(self, spark, text):
-        assert one(spark, pickup_datetime=text)["pickup_datetime"] is None
-
-    def test_leap_day_parses(self, spark):
-        assert one(spark, pickup_datetime="2024-02-29 23:59:59")["pickup_datetime"] == dt.datetime(
-            2024, 2, 29, 23, 59, 59
-        )
-
-
-class TestTripDuration:
-    def test_positive(self, spark):
-        assert one(spark)["trip_duration_minutes"] > 0
-
-    def test_twenty_five_minutes(self, spark):
-        row = one(spark, pickup_datetime="2024-03-15 08:00:00", dropoff_datetime="2024-03-15 08:25:00")
-        assert row["trip_duration_minutes"] == pytest.approx(25.0)
-
-    def test_zero_and_negative_kept(self, spark):
-        assert one(spark, dropoff_datetime="2024-03-15 08:30:00")["trip_duration_minutes"] == 0.0
-        assert one(spark, dropoff_datetime="2024-03-15 08:29:00")["trip_duration_minutes"] == -1.0
-
-    def test_null_when_a_time_is_bad(self, spark):
-        assert one(spark, dropoff_datetime="junk")["trip_duration_minutes"] is None
-
-    def test_multi_day(self, spark):
-        row = one(spark, dropoff_datetime="2024-03-17 08:30:00")
-        assert row["trip_duration_minutes"] == pytest.approx(2 * 24 * 60)
-
-
-class TestFarePerMile:
-    def test_value(self, spark):
-        assert one(spark)["fare_per_mile"] == pytest.approx(4.0)
-
-    @pytest.mark.parametrize("distance", [0.0, -1.0, None])
-    def test_null_without_positive_distance(self, spark, distance):
-        assert one(spark, trip_distance=distance)["fare_per_mile"] is None
-
-    def test_nan_and_infinity_propagate(self, spark):
-        import math
-
-        assert math.isnan(one(spark, fare_amount=float("nan"))["fare_per_mile"])
-        assert one(spark, fare_amount=float("inf"))["fare_per_mile"] == float("inf")
-
-
-class TestDistanceCategory:
-    @pytest.mark.parametrize(
-        "distance,label",
-        [
-            (1.0, "short"),
-            (2.0, "medium"),
-            (5.0, "medium"),
-            (9.99, "medium"),
-            (10.0, "long"),
-            (15.0, "long"),
-            (29.99, "long"),
-            (30.0, "very_long"),
-            (50.0, "very_long"),
-            (None, "very_long"),
-            (float("nan"), "very_long"),
-            (0.0, "short"),
-            (-3.0, "short"),
-        ],
-    )
-    def test_bands(self, spark, distance, label):
-        assert one(spark, trip_distance=distance)["distance_category"] == label
-
-
-class TestTimeOfDay:
-    @pytest.mark.parametrize(
-        "hour,label",
-        [
-            (5, "night"),
-            (6, "morning_rush"),
-            (8, "morning_rush"),
-            (9, "morning_rush"),
-            (10, "daytime"),
-            (12, "daytime"),
-            (15, "daytime"),
-            (16, "evening_rush"),
-            (17, "evening_rush"),
-            (19, "evening_rush"),
-            (20, "night"),
-            (23, "night"),
-            (0, "night"),
-        ],
-    )
-    def test_bands(self, spark, hour, label):
-        row = one(spark, pickup_datetime=f"2024-03-15 {hour:02d}:00:00")
-        assert row["time_of_day"] == label
-        assert row["pickup_hour"] == hour
-
-    def test_hour_extracted(self, spark):
-        assert one(spark, pickup_datetime="2024-03-15 14:30:00")["pickup_hour"] == 14
-
-    def test_null_hour_is_night(self, spark):
-        row = one(spark, pickup_datetime="bad")
-        assert row["pickup_hour"] is None and row["time_of_day"] == "night"
-
-
-class TestDayType:
-    @pytest.mark.parametrize(
-        "day,dow,label", [(15, 6, "weekday"), (16, 7, "weekend"), (17, 1, "weekend"), (18, 2, "weekday")]
-    )
-    def test_march_2024(self, spark, day, dow, label):
-        row = one(spark, pickup_datetime=f"2024-03-{day:02d} 08:00:00")
-        assert (row["pickup_dow"], row["day_type"]) == (dow, label)
-
-    def test_null_is_weekday(self, spark):
-        row = one(spark, pickup_datetime=None)
-        assert row["pickup_dow"] is None and row["day_type"] == "weekday"
-
-
-class TestDateParts:
-    def test_new_year_eve(self, spark):
-        row = one(spark, pickup_datetime="2023-12-31 23:59:59", dropoff_datetime="2024-01-01 00:10:00")
-        assert (row["pickup_year"], row["pickup_month"], row["pickup_day"], row["pickup_date"]) == (
-            2023,
-            12,
-            31,
-            dt.date(2023, 12, 31),
-        )
-
-    def test_null_pickup(self, spark):
-        row = one(spark, pickup_datetime="2023-12-31")
-        assert [row[c] for c in ("pickup_year", "pickup_month", "pickup_day", "pickup_date")] == [None] * 4
-
-
-def test_enrichment_keeps_every_row_and_column(spark):
-    df = trips(spark, {}, {}, {"pickup_datetime": "junk"}, {"trip_distance": None})
-    out = enrich_trips(df)
-    assert out.count() == 4
-    assert out.columns[: len(df.columns)] == df.columns
-    assert out.columns[len(df.columns) :] == [
-        "trip_duration_minutes",
-        "fare_per_mile",
-        "distance_category",
-        "time_of_day",
-        "pickup_hour",
-        "day_type",
-        "pickup_dow",
-        "pickup_year",
-        "pickup_month",
-        "pickup_day",
-        "pickup_date",
-    ]
-
-
-def test_text_columns_not_trimmed(spark):
-    row = one(spark, pickup_borough=" Manhattan ", payment_type="crd")
-    assert row["pickup_borough"] == " Manhattan " and row["payment_type"] == "crd"
-
-
-def test_no_python_in_plan(spark):
+# Texts that are not exactly one real time written as yyyy-MM-dd HH:mm:ss, made up from what landing files hold.
+NO_TIMES = [
+    None, "", " ", "soon", "2024-04-09", "2024-04-09T17:05:00", "2024-04-09T17:05:00Z", "2024-04-09 17:05:00.5", "04/09/2024 17:05",
+    "2024-4-09 17:05:00", "2024-04-9 17:05:00", "2024-04-09 7:05:00", "2024-04-31 17:05:00", "2023-02-29 17:05:00", "2024-00-09 17:05:00",
+    "2024-04-09 24:00:00", "2024-04-09 17:60:00", "2024-04-09 17:05:00 late", " 2024-04-09 17:05:00", "2024-04-09  17:05:00",
+    "12024-04-09 17:05:00", "+024-04-09 17:05:00", "2024-04-09 17:05:0Z", "2024-04-09\t17:05:00",
+]
+TIMES = [f"2024-04-0{6 + hour % 4} {hour:02}:{59 * (hour % 2):02}:00" for hour in range(24)] + ["2024-02-29 23:59:59", "2022-12-31 00:00:00"]
+DISTANCES = [None, -2.5, 0.0, 0.01, 1.99, 2.0, 9.99, 10.0, 29.999, 30.0, 9999.99, math.nan, math.inf]
+FARES = [None, -7.25, 0.0, 18.6, math.nan, math.inf]
+
+
+def plain_time(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def plain_enrichment(trip):
+    pickup, dropoff = plain_time(trip["pickup_datetime"]), plain_time(trip["dropoff_datetime"])
+    miles, fare = trip["trip_distance"], trip["fare_amount"]
+    band = next((name for name, below in (("short", 2), ("medium", 10), ("long", 30)) if miles is not None and miles < below), "very_long")
+    hour = pickup and pickup.hour
+    part = "night"
+    if hour is not None:
+        part = {6: "morning_rush", 10: "daytime", 16: "evening_rush"}.get(max((h for h in (0, 6, 10, 16, 20) if h <= hour)), "night")
+    weekday = pickup and pickup.isoweekday() % 7 + 1
+    per_mile = None
+    if fare is not None and miles is not None and not miles <= 0:
+        per_mile = fare / miles
+    return {
+        "pickup_datetime": pickup,
+        "dropoff_datetime": dropoff,
+        "trip_duration_minutes": (dropoff - pickup).total_seconds() / 60 if pickup and dropoff else None,
+        "fare_per_mile": per_mile,
+        "distance_category": band,
+        "time_of_day": part,
+        "pickup_hour": hour,
+        "day_type": "weekend" if weekday in (1, 7) else "weekday",
+        "pickup_dow": weekday,
+        "pickup_year": pickup and pickup.year,
+        "pickup_month": pickup and pickup.month,
+        "pickup_day": pickup and pickup.day,
+        "pickup_date": pickup and pickup.date(),
+    }
+
+
+def test_every_enriched_column_equals_a_plain_reading(spark):
+    changes = [{"pickup_datetime": text} for text in TIMES + NO_TIMES] + [{"dropoff_datetime": text} for text in TIMES + NO_TIMES]
+    changes += [{"trip_distance": miles, "fare_amount": fare} for miles, fare in itertools.product(DISTANCES, FARES)]
+    source = trips(spark, *[dict(change, trip_id=str(i)) for i, change in enumerate(changes)])
+    enriched = enrich_trips(source)
+    assert enriched.columns[: len(source.columns)] == source.columns
+    received = {row.trip_id: row.asDict() for row in source.collect()}
+    rows = enriched.collect()
+    assert len(rows) == len(changes)
+    for row in rows:
+        trip = received[row.trip_id]
+        for name, wanted in {**trip, **plain_enrichment(trip)}.items():
+            assert row[name] == pytest.approx(wanted, nan_ok=True) if isinstance(wanted, float) else row[name] == wanted, (name, trip)
+
+
+def test_no_trip_passes_through_python(spark):
     plan = enrich_trips(trips(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-@pytest.mark.parametrize("text", ["12024-03-15 08:30:00", "+024-03-15 08:30:00", "2024-03-15 08:30:0Z", "2024-03-15\t08:30:00"])
-def test_lookalikes_of_the_right_length_are_null(spark, text):
-    assert one(spark, pickup_datetime=text)["pickup_datetime"] is None
+    assert not re.search("Python|Arrow|Pandas", plan)

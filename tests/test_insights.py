@@ -133,17 +133,17 @@ def test_fare_per_mile_by_band(spark):
 
 
 def test_source_file_quality_and_lag(spark):
-    arrived = dt.datetime(2024, 3, 16, 1)
+    arrived = dt.datetime(2024, 4, 10, 1)
     rows = enrich_trips(
         trips(
             spark,
             {"arrived_at": arrived},
             {"arrived_at": arrived, "fare_amount": -1.0, "trip_id": None},
-            {"arrived_at": dt.datetime(2025, 3, 15, 1), "source_file": "late.csv"},
+            {"arrived_at": dt.datetime(2025, 4, 9, 1), "source_file": "late.csv"},
         )
     )
     q = {r["source_file"]: r for r in quality.source_file_quality(rows).collect()}
-    first = q["landing/trips/dt=2024-03-16/trips-p000.csv"]
+    first = q["landing/trips/dt=2024-04-10/trips-p000.csv"]
     assert (first["rows"], first["rejected_rows"], first["null_trip_ids"], first["rejection_rate"]) == (2, 1, 1, 0.5)
     lags = {r["lag_days"]: r["trips"] for r in quality.late_arrival_lag(rows).collect()}
     assert lags == {1: 1, 365: 1}

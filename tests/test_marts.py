@@ -192,7 +192,7 @@ def test_surge_by_weekday_and_borough(spark):
     rows = silver_of(spark, {"fare_amount": 10.0}, {"fare_amount": 10.0}, {"fare_amount": 13.01}, dict(saturday, fare_amount=45.0, pickup_borough="Queens"))
     found = {tuple(r)[:3]: tuple(r)[3:] for r in marts.surge_by_weekday_borough(rows).collect()}
     # The median fare is 10.00; 33.01 / 3 is 11.0033 and 45 / 10 is capped.
-    assert found == {(6, 8, "Manhattan"): (3, 11.0, 1.1), (7, 8, "Queens"): (1, 45.0, 3.0)}
+    assert found == {(3, 17, "Queens"): (3, 11.0, 1.1), (7, 8, "Queens"): (1, 45.0, 3.0)}
 
 
 def test_vendor_performance_values(spark):
@@ -201,4 +201,4 @@ def test_vendor_performance_values(spark):
         {"total_amount": 10.0, "trip_distance": 1.0, "tip_amount": None, "passenger_count": 1},
         {"total_amount": 10.01, "trip_distance": 2.0, "tip_amount": 3.0, "passenger_count": 2},
     )
-    assert tuple(marts.driver_performance(rows).first()) == (dt.date(2024, 3, 15), "1", 2, 20.01, 10.01, 1.5, 3.0, 1.5)
+    assert tuple(marts.driver_performance(rows).first()) == (dt.date(2024, 4, 9), "V012", 2, 20.01, 10.01, 1.5, 3.0, 1.5)

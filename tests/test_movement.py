@@ -36,14 +36,14 @@ def test_unknown_names_take_the_commonest_of_their_cell(spark):
 
 
 def test_balance_runs_over_all_hours(spark):
-    night = {"pickup_datetime": "2024-03-15 23:50:00", "dropoff_datetime": "2024-03-16 00:10:00"}
-    rows = silver_of(spark, dict(night, dropoff_borough="Queens"), dict(night, dropoff_borough=None), {"dropoff_borough": "Manhattan"})
+    night = {"pickup_datetime": "2024-04-09 23:50:00", "dropoff_datetime": "2024-04-10 00:10:00"}
+    rows = silver_of(spark, dict(night, dropoff_borough="Queens"), dict(night, dropoff_borough=None), {"dropoff_borough": "Queens"})
     found = {tuple(r)[:3]: tuple(r)[3:] for r in movement.borough_fleet_balance(rows).collect()}
-    first, second = dt.date(2024, 3, 15), dt.date(2024, 3, 16)
+    first, second = dt.date(2024, 4, 9), dt.date(2024, 4, 10)
     assert found == {
-        (first, 8, "Manhattan"): (1, 1, 0, 0),
-        (first, 23, "Manhattan"): (2, 0, -2, -2),
-        (second, 0, "Queens"): (0, 1, 1, 1),
+        (first, 17, "Queens"): (1, 1, 0, 0),
+        (first, 23, "Queens"): (2, 0, -2, -2),
+        (second, 0, "Queens"): (0, 1, 1, -1),
         (second, 0, None): (0, 1, 1, 1),
     }
 
