@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,6 +16,14 @@ from ridestack.llm.texts import SLICE_BYTES, TextSlice, text_slices
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def release_memory() -> None:
+    """Give memory that is free back to the system; Python workers live on for later tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[pa.Array, TextSlice], dict[str, object]],
@@ -37,6 +46,9 @@ def map_texts(
                 columns = function(ids, part)
                 columns |= {name: batch.column(name).slice(part.first_row, part.rows) for name in carry}
                 yield pa.RecordBatch.from_arrays([as_array(c) for c in columns.values()], names=list(columns))
+                del columns, ids, part
+            del batch
+            release_memory()
 
     schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carry)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry).mapInArrow(run, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.llm.byte_pairs import codec_from_json
-from ridestack.llm.frames import map_texts
+from ridestack.llm.frames import map_texts, release_memory
 from ridestack.llm.texts import TextSlice, find_words, mix, word_hashes
 from ridestack.llm.token_encoding import ENCODE_SLICE_BYTES
 
@@ -140,6 +140,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
                     ],
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"],
                 )
+            del batch
+            release_memory()
 
     encoded = map_texts(docs, encode, "range int, position long, doc_id long, ids binary", ENCODE_SLICE_BYTES)
     dealt = encoded.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "position", "doc_id", "ids")

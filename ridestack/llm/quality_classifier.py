@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.frames import broadcast_if_small, map_texts
+from ridestack.llm.frames import broadcast_if_small, map_texts, release_memory
 from ridestack.llm.texts import TextSlice, find_words, lower_ascii, mix, word_hashes
 
 ORDER = 4
@@ -160,6 +160,8 @@ def text_perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                     each = bits[0][np.searchsorted(known[0], kinds.view(np.int64))][index] * counts
                     sums = [pa.array(keys), pa.array(np.add.reduceat(each, first)), pa.array(np.add.reduceat(counts, first, dtype=np.int64))]
                     yield pa.RecordBatch.from_arrays(sums, names=["row_key", "bits", "chars"])
+        task = known = bits = None
+        release_memory()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
