@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.components import connected_components
+from ridestack.functions.components import connected_components
 from ridestack.llm.frames import broadcast_if_small, keep_one_row, key_groups, map_texts, with_row_keys
 from ridestack.llm.texts import SequenceHashes, TextSlice, find_words, lower_ascii, mix, word_hashes
 
@@ -150,18 +150,32 @@ def _star_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Members of buckets with several components, dealt to ``task``s so that each two members meet in one."""
+    """Members of buckets with several components, dealt to ``task``s so that members of different components meet.
+
+    The largest component and the rest are each cut into blocks. Each block of
+    the rest meets all blocks, but those of the largest component never meet
+    each other, so a few strays beside a large group add few rows.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", "component")).alias("largest")
     buckets = (
-        members.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        .where("low != high")
-        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        sizes.groupBy("bucket")
+        .agg(largest, F.sum("size").alias("total"))
+        .where("total > largest.size")
+        .select(
+            "bucket",
+            F.col("largest.component").alias("main"),
+            F.ceil(F.col("largest.size") / BLOCK).cast("int").alias("main_blocks"),
+            F.ceil((F.col("total") - F.col("largest.size")) / BLOCK).cast("int").alias("rest_blocks"),
+        )
     )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    is_main, place = F.col("component") == F.col("main"), F.xxhash64("node")
+    own = F.when(is_main, F.pmod(place, F.col("main_blocks"))).otherwise(F.col("main_blocks") + F.pmod(place, F.col("rest_blocks")))
+    first = F.when(is_main, F.col("main_blocks")).otherwise(0)
     return (
         members.join(buckets, "bucket")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(first, F.col("main_blocks") + F.col("rest_blocks") - 1)))
         .withColumn("task", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
         .select("task", "band", "node", "component")
     )

@@ -1,4 +1,5 @@
 import random
+import sys
 
 import corpus_pipeline
 from ridestack.llm.near_duplicates import SHINGLE_WORDS, drop_near_duplicates, near_duplicates
@@ -53,3 +54,19 @@ def test_odd_rows(documents):
     found = near_duplicates(documents(rows)).collect()
     assert len(found) == 4 and all(r.kept for r in found)
     assert near_duplicates(documents([])).collect() == []
+
+
+def test_a_stray_beside_a_large_group_adds_few_rows_and_meets_every_member(spark, monkeypatch):
+    operator = sys.modules["ridestack.llm.near_duplicates"]
+    monkeypatch.setattr(operator, "BLOCK", 8)
+    for size in (400, 800):
+        rows = [(n, 0, 7, 0) for n in range(size)] + [(size + n, 0, 7, size + n // 2) for n in range(20)]
+        members = spark.createDataFrame(rows, "node long, band int, bucket long, component long")
+        dealt = operator._block_pairs(members).collect()
+        # Three blocks of the rest: each member of the large group goes to three tasks.
+        assert len(dealt) <= 3 * size + 20 * (size // 8 + 3)
+        tasks = {}
+        for row in dealt:
+            tasks.setdefault(row.task, []).append(row)
+        met = {(a.node, b.node) for own in tasks.values() for a in own if a.node >= size for b in own if a.component != b.component}
+        assert met == {(a[0], b[0]) for a in rows if a[0] >= size for b in rows if a[3] != b[3]}
