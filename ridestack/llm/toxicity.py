@@ -301,7 +301,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityNetwork:
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are not used). One
     Spark task holds the sample, which ``MAX_TOXIC`` and ``MAX_CLEAN`` bound,
-    and returns the weights.
+    and returns the weights. Without labelled documents no text counts as toxic.
     """
     chosen = [
         labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -317,5 +317,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityNetwork:
         yield pa.RecordBatch.from_arrays([pa.array(weights, pa.binary())], names=["weights"])
 
     network = ToxicityNetwork()
-    network.weights = pickle.loads(sample.repartition(1).mapInArrow(train, "weights binary").first().weights)
+    if sample.isEmpty():
+        network.weights["output"][:] = 0
+        network.weights["offset"][0] = -3.0
+    else:
+        network.weights = pickle.loads(sample.repartition(1).mapInArrow(train, "weights binary").first().weights)
     return network

@@ -57,3 +57,10 @@ def test_network_finds_unseen_texts_with_insults(spark, documents):
     scores = {r.doc_id: r.score for r in score_toxicity(docs, network).collect()}
     right = sum((scores[i] >= 0.5) == bool(toxic) for i, toxic in labels[600:])
     assert right >= 190 and scores[900] == scores[901] == 0
+
+
+def test_no_labels_and_no_documents(spark, documents):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    docs = documents([(1, "some words"), (2, None)])
+    assert all(r.score < 0.5 for r in score_toxicity(docs, learn_toxicity(docs, labels)).collect())
+    assert score_toxicity(documents([]), learn_toxicity(documents([]), labels)).collect() == []
