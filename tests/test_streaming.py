@@ -78,16 +78,16 @@ def test_streaming_hourly_demand_equals_batch(spark, data_dir, scratch):
 
 def test_late_row_updates_its_hour(spark, scratch):
     bronze, target, ckpt = f"{scratch}/bronze", f"{scratch}/hourly", f"{scratch}/ckpt"
-    early = {"arrived_at": dt.datetime(2024, 3, 16, 1)}
+    early = {"arrived_at": dt.datetime(2024, 4, 10, 1), "fare_amount": 14.0}
     trips(spark, early, dict(early, fare_amount=16.0)).write.mode("append").parquet(bronze)
     gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
     # A trip for the same hour landing a year later still counts.
-    late = {"arrived_at": dt.datetime(2025, 3, 16, 1), "fare_amount": 18.0}
+    late = {"arrived_at": dt.datetime(2025, 4, 10, 1), "fare_amount": 18.0}
     other_day = {"pickup_datetime": "2024-03-20 08:00:00", "dropoff_datetime": "2024-03-20 08:10:00"}
     trips(spark, late, other_day).write.mode("append").parquet(bronze)
     gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
     rows = {r["pickup_date"]: r for r in gold_stream.read_gold_table(spark, gold_stream.HOURLY_DEMAND, target).collect()}
-    assert rows[dt.date(2024, 3, 15)]["trip_count"] == 3 and rows[dt.date(2024, 3, 15)]["avg_fare"] == 16.0
+    assert rows[dt.date(2024, 4, 9)]["trip_count"] == 3 and rows[dt.date(2024, 4, 9)]["avg_fare"] == 16.0
     assert rows[dt.date(2024, 3, 20)]["trip_count"] == 1
     gold_stream.update_gold_table(spark, gold_stream.HOURLY_DEMAND, bronze, target, ckpt)
     assert gold_stream.read_gold_table(spark, gold_stream.HOURLY_DEMAND, target).count() == 2
