@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.operators import analyses, insights, level_shifts, line_defects, marts, movement, neighbours, quality, timeseries
+from ridestack.operators import analyses, insights, level_shifts, line_defects, marts, movement, neighbours, quality, restatements, timeseries
 from ridestack.operators.enrich import enrich_trips, parse_datetimes
 from ridestack.schema import RAW_TRIP_COLUMNS
 from ridestack.session import configure
@@ -353,6 +353,11 @@ def same_trip_records_report(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.same_trip_records(silver(spark, folder))
 
 
+def revenue_restatements_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue of each pickup date as known on every later date, wherever they changed."""
+    return restatements.revenue_restatements(_records(spark, folder))
+
+
 # Monitoring ---------------------------------------------------------------
 
 
