@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestack.operators import analyses, insights, level_shifts, line_defects, marts, movement, neighbours, quality, restatements, timeseries
+from ridestack.operators import analyses, insights, level_shifts, line_defects, marts, movement, neighbours, quality, restatements, timeseries, vehicles
 from ridestack.operators.enrich import enrich_trips, parse_datetimes
+from ridestack.plans.correction_merge import current_records
 from ridestack.schema import RAW_TRIP_COLUMNS
 from ridestack.session import configure
 from ridestack.sources import tables
@@ -358,6 +359,13 @@ def revenue_restatements_report(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.revenue_restatements(_records(spark, folder))
 
 
+def vehicle_plan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every valid trip with the vehicle that takes it."""
+    records = _records(spark, folder)
+    ensure_checkpoint_dir(spark)
+    return vehicles.vehicle_plan(quality.valid_trips(enrich_trips(current_records(records))))
+
+
 # Monitoring ---------------------------------------------------------------
 
 
