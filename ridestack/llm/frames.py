@@ -58,6 +58,14 @@ def as_array(column: object) -> pa.Array:
     return column if isinstance(column, pa.Array) else pa.array(column)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow join side for broadcast after counting it; a larger one joins by shuffle."""
     return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side

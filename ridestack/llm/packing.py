@@ -2,7 +2,7 @@
 
 Each document's hashed words are projected to a few dimensions, whose Hilbert
 key orders the corpus so that alike documents lie side by side. Key ranges of
-about equal size are cut into sequences one after the other, so only the last
+about equal text are cut into sequences one after the other, so only the last
 sequence of a range is not full.
 """
 
@@ -25,8 +25,13 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 DIMENSIONS = 4
 BITS = 8
-#: A key range holds about so many characters of text.
-RANGE_CHARS = 32_000_000
+#: A key range holds at most about so many characters of text, and at least so many where the corpus
+#: has them: its last sequence is not full, which then wastes less than one token in a hundred.
+RANGE_CHARS, LEAST_RANGE_CHARS = 32_000_000, 400_000
+#: Beyond as many ranges, a task packs several.
+MAX_TASKS = 50_000
+#: Ranges are cut at quantiles of the curve where each document counts once for every so many characters.
+SAMPLE_CHARS = 1_000
 #: Directions on which hashed words are projected, the same in every task.
 _DIRECTIONS = np.random.default_rng(7).standard_normal((4096, DIMENSIONS)).astype(np.float32)
 
@@ -73,8 +78,9 @@ def curve_positions(ids: np.ndarray, part: TextSlice) -> np.ndarray:
     if len(vectors):
         filled = np.flatnonzero(counts)
         sums[filled] = np.add.reduceat(vectors, words.first[filled])
-    scaled = sums / np.sqrt(np.maximum(counts, 1))[:, None]
-    points = np.clip((np.tanh(scaled / 4) + 1) * (1 << (BITS - 1)), 0, (1 << BITS) - 1).astype(np.uint64)
+    # Only the direction counts, so that long and short documents on one topic are neighbours.
+    scaled = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-6)[:, None]
+    points = np.clip((scaled + 1) * (1 << (BITS - 1)), 0, (1 << BITS) - 1).astype(np.uint64)
     spread = np.uint64(63 - DIMENSIONS * BITS)
     return ((hilbert_keys(points) << spread) | (mix(ids.astype(np.uint64)) >> (np.uint64(64) - spread))).astype(np.int64)
 
@@ -92,13 +98,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
     spark = docs.sparkSession
 
     def place(ids: pa.Array, part: TextSlice) -> dict[str, object]:
-        return {"position": curve_positions(ids.fill_null(-1).to_numpy(), part), "chars": np.diff(part.offsets)}
+        length = np.diff(part.offsets)
+        samples = 1 + length // SAMPLE_CHARS
+        chars = np.zeros(samples.sum(), dtype=np.int64)
+        chars[np.cumsum(samples) - samples] = length
+        return {"position": np.repeat(curve_positions(ids.fill_null(-1).to_numpy(), part), samples), "chars": chars}
 
     placed = map_texts(docs, place, "position long, chars long")
     chars = F.coalesce(F.sum("chars"), F.lit(0))
     cuts = F.percentile_approx("position", [i / 1000 for i in range(1, 1000)], 10_000)
     total, quantiles = placed.agg(chars, cuts).first()
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_CHARS))
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_CHARS))
+    ranges = max(1, min(wanted, total // LEAST_RANGE_CHARS))
+    tasks = min(ranges, MAX_TASKS)
     inner = np.linspace(0, 1, ranges + 1)[1:-1]
     bounds = np.interp(inner, np.linspace(0, 1, 1001)[1:-1], np.array(quantiles or [0] * 999, dtype=np.float64))
 
@@ -144,7 +156,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
             release_memory()
 
     encoded = map_texts(docs, encode, "range int, position long, doc_id long, ids binary", ENCODE_SLICE_BYTES)
-    dealt = encoded.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "position", "doc_id", "ids")
+    task = F.floor(F.col("range").cast("long") * tasks / ranges).cast("int")
+    dealt = encoded.repartitionById(tasks, task).sortWithinPartitions("range", "position", "doc_id", "ids")
     return dealt.mapInArrow(cut, _PIECES)
 
 

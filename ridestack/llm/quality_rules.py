@@ -3,7 +3,9 @@
 For each language and source a minimum-covariance-determinant estimate gives
 the centre and the spread of the most concentrated three quarters of its
 documents, so junk does not distort what counts as usual. A document is
-rejected when its Mahalanobis distance from that centre is too large. All
+rejected when its Mahalanobis distance from that centre is too large. A source
+of few documents says little about itself, so it is judged mostly by its
+language over all sources. All
 estimation steps are Spark aggregations, so a source of any size is never
 gathered in one task.
 """
@@ -29,6 +31,8 @@ CORE_SHARE, CONSISTENCY = 0.75, 1.485
 STEPS = 4
 #: Squared distance beyond which a document is rejected; normal data exceed it once in 10 ** 9.
 MAX_DISTANCE = 48.0
+#: Documents from which on a source's own estimate outweighs that of its language.
+OWN_WEIGHT_SIZE = 50
 #: The transformed statistics and the least standard deviation that each is taken to have.
 FEATURES = {
     "word_length": ("word_chars / n_words", 0.5),
@@ -40,6 +44,9 @@ _IS_SYMBOL = np.zeros(256, dtype=bool)
 _IS_SYMBOL[list(SYMBOLS)] = True
 
 
+_FITS = "lang string, source string, centre array<double>, core_size long, covariance array<double>, inverse array<double>"
+
+
 def _row_sums(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(marks, dtype=np.int64))[bounds])
 
@@ -93,7 +100,7 @@ def _squared_distance() -> Column:
 
 
 def _invert(moments: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group from the means of features and of their products."""
+    """Adds covariance and inverse covariance of each group to the means of features and of their products."""
     size = len(FEATURES)
     floor = np.diag([least**2 for _, least in FEATURES.values()])
 
@@ -103,12 +110,36 @@ def _invert(moments: DataFrame) -> DataFrame:
                 continue
             centre = np.array(batch.column("centre").to_pylist(), dtype=float)
             products = np.array(batch.column("products").to_pylist(), dtype=float).reshape(-1, size, size)
-            spread = (products - centre[:, :, None] * centre[:, None, :]) * CONSISTENCY
-            inverse = np.linalg.inv(spread + floor).reshape(-1, size * size)
-            columns = [batch.column("lang"), batch.column("source"), batch.column("centre"), pa.array(inverse.tolist())]
+            spread = (products - centre[:, :, None] * centre[:, None, :]) * CONSISTENCY + floor
+            columns = {name: batch.column(name) for name in ("lang", "source", "centre", "core_size")}
+            for name, matrix in (("covariance", spread), ("inverse", np.linalg.inv(spread))):
+                columns[name] = pa.array(matrix.reshape(-1, size * size).tolist())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    return moments.mapInArrow(invert, _FITS)
+
+
+def _blend(fits: DataFrame) -> DataFrame:
+    """Estimates of sources drawn towards those of their language, the more the fewer documents they have."""
+    size = len(FEATURES)
+    whole = fits.where("source = ''").select("lang", F.col("centre").alias("lang_centre"), F.col("covariance").alias("lang_covariance"))
+
+    def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            count = batch.column("core_size").to_numpy().astype(float)[:, None]
+            weight = count**2 / (count**2 + OWN_WEIGHT_SIZE**2)
+            mixed = []
+            for name in ("centre", "covariance"):
+                own, usual = (np.array(batch.column(c).to_pylist(), dtype=float) for c in (name, f"lang_{name}"))
+                mixed.append(weight * own + (1 - weight) * usual)
+            inverse = np.linalg.inv(mixed[1].reshape(-1, size, size)).reshape(-1, size * size)
+            columns = [batch.column("lang"), batch.column("source"), pa.array(mixed[0].tolist()), pa.array(inverse.tolist())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "centre", "inverse"])
 
-    return moments.mapInArrow(invert, "lang string, source string, centre array<double>, inverse array<double>")
+    schema = "lang string, source string, centre array<double>, inverse array<double>"
+    return fits.where("source != ''").join(whole, "lang").mapInArrow(blend, schema)
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -116,9 +147,13 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
 
     Starts from the medians and the least spreads, then takes concentration
     steps: the core share of documents nearest to the last estimate gives the
-    next one.
+    next one. The same is done for each language as a whole, and small groups
+    lean on that.
     """
     size = len(FEATURES)
+    # A mark before each name keeps the empty one for all sources together.
+    sources = F.array(F.concat(F.lit("="), "source"), F.lit(""))
+    rows = rows.select("lang", "features", F.explode(sources).alias("source"))
     medians = F.array(*[F.percentile_approx(F.col("features")[i], 0.5) for i in range(size)])
     first = [1 / least**2 if i == j else 0.0 for i, (_, least) in enumerate(FEATURES.values()) for j in range(size)]
     fits = rows.groupBy("lang", "source").agg(medians.alias("centre"))
@@ -131,9 +166,10 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         moments = core.groupBy("lang", "source").agg(
             F.array(*map(F.avg, feature)).alias("centre"),
             F.array(*[F.avg(a * b) for a in feature for b in feature]).alias("products"),
+            F.count("*").alias("core_size"),
         )
         fits = _invert(moments).checkpoint()
-    return fits
+    return _blend(fits).withColumn("source", F.substring("source", 2, 1 << 30)).checkpoint()
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:

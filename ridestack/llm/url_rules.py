@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridestack.llm.frames import unused_name
+
 #: Hex digits of the digest on which expressions and rules are joined.
 HASH_DIGITS = 8
 
@@ -40,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``pages`` needs ``url``; its other columns pass through, but for any with
     those four names, which are replaced. ``rules`` has ``rule`` (host and
     path in one text) and ``verdict``. A URL that is NULL or has no ``://``
-    has an empty host and path. Without a fitting rule, ``rule`` is NULL and
+    has an empty host and path. Of fitting rules of the same length, the one
+    with the longer host wins. Without a fitting rule, ``rule`` is NULL and
     the verdict is ``default``. Rows that repeat are judged alike.
     """
     known = (
@@ -67,15 +70,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .withColumn("digest", F.sha2("rule", 256))
         .select("host", "path", "digest", F.substring("digest", 1, HASH_DIGITS).alias("hash_prefix"))
     )
-    best = (
+    best = unused_name(urls, "best")
+    longest = F.struct(F.length("rule"), F.length(F.substring_index("rule", "/", 1)))
+    judged = (
         expressions.join(known, ["hash_prefix", "digest"])
         .groupBy("host", "path")
-        .agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("best"))
+        .agg(F.max_by(F.struct("rule", "verdict"), longest).alias(best))
     )
-    return urls.join(best, ["host", "path"], "left").select(
+    return urls.join(judged, ["host", "path"], "left").select(
         *[c for c in urls.columns if c not in ("host", "path")],
         "host",
         "path",
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        F.col(f"{best}.rule").alias("rule"),
+        F.coalesce(f"{best}.verdict", F.lit(default)).alias("verdict"),
     )

@@ -33,3 +33,16 @@ def test_outliers_of_a_group_are_rejected(spark):
     kept = {r.doc_id: r.kept for r in apply_quality_rules(docs).collect()}
     assert kept == {doc_id: doc_id < 300 for doc_id, *_ in rows}
     assert apply_quality_rules(docs.limit(0)).collect() == []
+
+
+def test_junk_of_a_rare_source_is_rejected(spark):
+    """Made-up texts: sources of three documents, of which one or all have symbols on every word."""
+    rng = random.Random(5)
+    word = lambda end="": "".join(rng.choice("aeioubcd") for _ in range(rng.randrange(2, 9))) + end
+    text = lambda end="": " ".join(word(end) for _ in range(rng.randrange(80, 300)))
+    rows = [(i, text(), "en", "web") for i in range(200)]
+    rows += [(1000, text(), "en", "rare"), (1001, text(), "en", "rare"), (1002, text("#|#"), "en", "rare")]
+    rows += [(2000 + i, text("#|#"), "en", "junk") for i in range(3)] + [(3000, text(), "en", ""), (3001, text(), "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rejected = {r.doc_id for r in apply_quality_rules(docs).collect() if not r.kept}
+    assert rejected == {1002, 2000, 2001, 2002}

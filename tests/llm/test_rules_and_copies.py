@@ -52,6 +52,12 @@ def test_longest_rule_decides(spark):
     assert found == urls
 
 
+def test_equally_long_rules_and_clashing_columns(spark):
+    rules = spark.createDataFrame([("b.com/x", "block"), ("com/xyz", "allow")], "rule string, verdict string")
+    pages = spark.createDataFrame([(1, "http://a.b.com/xyz", "mine")], "page_id long, url string, best string")
+    assert [tuple(r) for r in judge_urls(pages, rules).select("best", "rule", "verdict").collect()] == [("mine", "b.com/x", "block")]
+
+
 def test_credentials_by_pattern_and_by_learned_format(documents):
     """Credentials here are made up for the test."""
     rng = random.Random(6)

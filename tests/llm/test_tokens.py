@@ -52,3 +52,16 @@ def test_pieces_cover_every_document_and_fill_sequences(documents, texts):
             end += length
         assert end <= SEQUENCE_TOKENS
     assert pack_documents(documents([]), path).collect() == []
+
+
+def test_small_corpora_are_packed_with_little_padding(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        pieces = pack_documents(docs, path).select("sequence_id", "length").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+    room = SEQUENCE_TOKENS * len({p.sequence_id for p in pieces})
+    assert sum(p.length for p in pieces) > 0.98 * room
