@@ -2,9 +2,9 @@
 
 A word enters the network twice: by a vector of its own and by the mean of the
 vectors of its character sequences, so unseen forms of a known insult are
-recognised too. Gated recurrent units read each window of words in both
-directions, attention pools them, and the most toxic of all overlapping windows
-decides about the document. The network is trained here, in numpy, on a bounded
+recognised too. Gated recurrent units read the words in both directions,
+attention pools the words of a window, and the most toxic of all windows, one
+from each word on, decides about the document. The network is trained here, in numpy, on a bounded
 sample of labelled documents; Spark then scores every whole text.
 """
 
@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 from ridestack.llm.frames import map_texts
 from ridestack.llm.texts import TextSlice, find_words, lower_ascii, mix, text_slices, word_hashes
 
-#: Words in a window, and between the starts of two windows; neighbours overlap.
-WINDOW, STRIDE = 24, 16
+#: Words in a window.
+WINDOW = 24
+#: Words that one reading of a text goes through, and those before and after them that it starts from.
+READING, LEAD = 48, 12
 #: Labelled documents of each class that are learned from, at most.
 MAX_TOXIC, MAX_CLEAN = 1500, 2500
 BUCKETS = 1 << 15
 EMBEDDING, HIDDEN = 8, 8
-GRAM = 4
+GRAM = 7
 EPOCHS, BATCH, RATE = 6, 512, 0.015
+#: Texts of the usual mix that are added to those with a word or character sequence, to rate it before training.
+PRIOR_TEXTS = 5
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
@@ -76,13 +80,15 @@ def word_table(part: TextSlice) -> WordTable:
 
 
 def window_starts(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start word and row of overlapping windows that together cover every word."""
-    lengths = np.diff(first)
-    counts = np.where(lengths > 0, 1 + np.maximum(-(-(lengths - WINDOW) // STRIDE), 0), 0)
-    row = np.repeat(np.arange(len(lengths)), counts)
+    """Start word and row of every window; a row of no more words than a window has one."""
+    return _steps(first, np.where(np.diff(first) > 0, np.maximum(np.diff(first) - WINDOW, 0) + 1, 0), 1)
+
+
+def _steps(first: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``counts`` places in each row, ``size`` words apart, and their rows."""
+    row = np.repeat(np.arange(len(counts)), counts)
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    latest = np.maximum(lengths[row] - WINDOW, 0)
-    return first[row] + np.minimum(step * STRIDE, latest), row
+    return first[row] + step * size, row
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -117,8 +123,11 @@ class ToxicityNetwork:
             vectors[a : a + len(own) - 1, EMBEDDING:] = np.add.reduceat(grams, own[:-1] - own[0]) / np.diff(own)[:, None]
         return vectors
 
-    def _read(self, projected: np.ndarray, way: int, trace: list | None) -> np.ndarray:
-        """States after each step over ``projected`` inputs (steps, windows, gates), in the given direction."""
+    def _read(self, projected: np.ndarray, mask: np.ndarray, way: int, trace: list | None) -> np.ndarray:
+        """States after each step over ``projected`` inputs (steps, windows, gates), in the given direction.
+
+        Steps outside ``mask`` lie outside the text and leave the state at zero.
+        """
         u, h2 = self.weights["states"][way], 2 * HIDDEN
         state = np.zeros((projected.shape[1], HIDDEN), np.float32)
         states = np.empty((*projected.shape[:2], HIDDEN), np.float32)
@@ -129,7 +138,7 @@ class ToxicityNetwork:
             candidate = np.tanh(projected[t, :, h2:] + reset * recurrent[:, h2:])
             if trace is not None:
                 trace.append((t, state, update, reset, candidate, recurrent[:, h2:]))
-            state = candidate + update * (state - candidate)
+            state = (candidate + update * (state - candidate)) * mask[t, :, None]
             states[t] = state
         return states
 
@@ -140,16 +149,32 @@ class ToxicityNetwork:
         pooled = np.einsum("tb,tbh->bh", share, states)
         return share, pooled, _sigmoid(pooled @ self.weights["output"] + self.weights["offset"])
 
-    def score_windows(self, table: WordTable, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Probability of each window ``start`` up to ``end`` (of its row) of being toxic."""
+    def score_windows(self, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of every window of being toxic, and its row.
+
+        Readings overlap by ``LEAD`` words, so each word is read once with the
+        words around it, and all windows that hold it share its state.
+        """
         projected = [self.vectors(table) @ self.weights["inputs"][i] + self.weights["bias"][i] for i in (0, 1)]
-        scores = np.empty(len(start), np.float32)
-        for a in range(0, len(start), 4096):
-            places, mask = _places(start[a : a + 4096], end[a : a + 4096])
-            words = table.index[places]
-            states = np.concatenate([self._read(projected[i][words], i, None) for i in (0, 1)], axis=2)
-            scores[a : a + 4096] = self._pool(states, mask)[2]
-        return scores
+        begin, row = _steps(table.first, -(-np.diff(table.first) // READING), READING)
+        # Attention of each word, and what it adds to the output; the last entry only ends the last window.
+        share, value = np.zeros(len(table.index) + 1), np.zeros(len(table.index) + 1)
+        for a in range(0, len(begin), 2048):
+            own = row[a : a + 2048]
+            places = begin[a : a + 2048] + np.arange(-LEAD, READING + LEAD)[:, None]
+            mask = (places >= table.first[own]) & (places < table.first[own + 1])
+            words = table.index[np.where(mask, places, begin[a : a + 2048])]
+            states = np.concatenate([self._read(projected[i][words], mask, i, None) for i in (0, 1)], axis=2)
+            inner = slice(LEAD, LEAD + READING)
+            at, states = places[inner][mask[inner]], states[inner][mask[inner]]
+            share[at] = np.exp(np.clip(states @ self.weights["attention"], -30, 30))
+            value[at] = share[at] * (states @ self.weights["output"])
+        start, row = window_starts(table.first)
+        if not len(start):
+            return np.zeros(0), row
+        bounds = np.stack([start, np.minimum(start + WINDOW, table.first[row + 1])], axis=1).ravel()
+        pooled = np.add.reduceat(value, bounds)[::2] / np.add.reduceat(share, bounds)[::2]
+        return _sigmoid(pooled + self.weights["offset"]), row
 
     def gradients(self, table: WordTable, start: np.ndarray, end: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy over a batch of windows."""
@@ -164,7 +189,7 @@ class ToxicityNetwork:
         inputs = vectors[words]
         traces = [[], []]
         states = np.concatenate(
-            [self._read(inputs @ w["inputs"][i] + w["bias"][i], i, traces[i]) for i in (0, 1)], axis=2
+            [self._read(inputs @ w["inputs"][i] + w["bias"][i], mask, i, traces[i]) for i in (0, 1)], axis=2
         )
         share, pooled, score = self._pool(states, mask)
 
@@ -181,7 +206,7 @@ class ToxicityNetwork:
         for i in (0, 1):
             carried = np.zeros((len(label), HIDDEN), np.float32)
             for t, before, update, reset, candidate, recurrent in reversed(traces[i]):
-                carried = carried + to_states[t, :, i * HIDDEN : (i + 1) * HIDDEN]
+                carried = (carried + to_states[t, :, i * HIDDEN : (i + 1) * HIDDEN]) * mask[t, :, None]
                 to_candidate = carried * (1 - update) * (1 - candidate**2)
                 to_update = carried * (before - candidate) * update * (1 - update)
                 to_reset = to_candidate * recurrent * reset * (1 - reset)
@@ -242,9 +267,10 @@ def train_network(texts: list[str], labels: list[int], seed: int = 1) -> Toxicit
             pairs = np.unique(text * BUCKETS + bucket)
             for label in (0, 1):
                 seen[kind, label] += np.bincount(pairs[toxic[pairs // BUCKETS] == label] % BUCKETS, minlength=BUCKETS)
-    shares = np.log((seen + 0.1) / (np.array([(~toxic).sum(), toxic.sum()])[:, None] + 0.2))
+    # A bucket that few texts share tells little, so each starts with some texts of the usual mix.
+    prior = PRIOR_TEXTS * np.array([(~toxic).mean(), toxic.mean()])[:, None]
+    shares = np.log((seen + prior) / (np.array([(~toxic).sum(), toxic.sum()])[:, None] + prior))
     by_word, by_gram = shares[:, 1] - shares[:, 0]
-    # Rare buckets are typical of nothing: only what several texts share counts.
     network.weights["words"][:, 0] = np.clip(by_word, -2, 6) / 4
     network.weights["grams"][:, 0] = np.clip(by_gram, -2, 6) / 4
     typical = (by_word[table.word_buckets] + np.maximum.reduceat(by_gram[table.grams], table.gram_first))[table.index]
@@ -263,9 +289,10 @@ def train_network(texts: list[str], labels: list[int], seed: int = 1) -> Toxicit
     step = 0
     for epoch in range(EPOCHS):
         if epoch in (EPOCHS // 3, 2 * EPOCHS // 3):
-            scores = network.score_windows(table, starts, table.first[start_row + 1])
-            worst = np.flatnonzero(~toxic[start_row])
-            worst = worst[np.argsort(-scores[worst])[:4000]]
+            scores, _ = network.score_windows(table)
+            order = np.lexsort((scores, start_row))
+            worst = order[np.append(np.diff(start_row[order]) > 0, True)]
+            worst = worst[~toxic[start_row[worst]]]
             examples, owner = np.append(examples, starts[worst]), np.append(owner, start_row[worst])
         begin = np.maximum(np.minimum(examples, table.first[owner + 1] - WINDOW), table.first[owner])
         for batch in np.array_split(rng.permutation(len(examples)), max(1, len(examples) // BATCH)):
@@ -276,7 +303,7 @@ def train_network(texts: list[str], labels: list[int], seed: int = 1) -> Toxicit
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 rate = RATE * (1 - epoch / EPOCHS) / (1 - 0.9**step)
-                network.weights[name] -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                network.weights[name] -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
     return network
 
 
@@ -288,9 +315,9 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
         reader = ToxicityNetwork.__new__(ToxicityNetwork)
         reader.weights = weights.value
         table = word_table(part)
-        start, row = window_starts(table.first)
+        found, row = reader.score_windows(table)
         scores = np.zeros(part.rows)
-        np.maximum.at(scores, row, reader.score_windows(table, start, table.first[row + 1]))
+        np.maximum.at(scores, row, found)
         return {"doc_id": ids, "score": scores}
 
     return map_texts(docs, score, "doc_id long, score double")

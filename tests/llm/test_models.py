@@ -1,7 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from ridestack.llm.quality_classifier import classify_quality, count_grams, drop_low_quality, log_probabilities
-from ridestack.llm.toxicity import learn_toxicity, score_toxicity
+from ridestack.llm.texts import text_slices
+from ridestack.llm.toxicity import WINDOW, ToxicityNetwork, learn_toxicity, score_toxicity, word_table
 
 
 def test_probabilities_of_all_next_letters_sum_to_one(spark, documents):
@@ -59,6 +63,27 @@ def test_network_finds_unseen_texts_with_insults(spark, documents):
     assert right >= 190 and scores[900] == scores[901] == 0
 
 
+def test_every_window_is_scored():
+    """Each window's score equals that of its words, read with the words around them in one go."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 50, size)) for size in (1, 23, 24, 25, 60, 0, 200)]
+    (part,) = text_slices(pa.array(texts, pa.large_string()))
+    table, network = word_table(part), ToxicityNetwork(2)
+    scores, row = network.score_windows(table)
+    assert np.bincount(row, minlength=7).tolist() == [1, 1, 1, 2, 37, 0, 177]
+    inputs, w, expected = network.vectors(table), network.weights, []
+    for a, b in zip(table.first, table.first[1:]):
+        words = inputs[table.index[a:b]][:, None]
+        whole = np.ones((b - a, 1), bool)
+        states = [network._read(words @ w["inputs"][i] + w["bias"][i], whole, i, None)[:, 0] for i in (0, 1)]
+        states = np.concatenate(states, axis=1)
+        for start in range(max(b - a - WINDOW, 0) + 1 if b > a else 0):
+            own = states[start : start + WINDOW]
+            share = np.exp(own @ w["attention"])
+            expected.append(1 / (1 + np.exp(-(share @ own @ w["output"] / share.sum() + w["offset"][0]))))
+    assert np.abs(scores - expected).max() < 0.002
+
+
 def test_no_labels_and_no_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents([(1, "some words"), (2, None)])
