@@ -4,7 +4,10 @@ The patterns label credentials by kind. From a bounded sample of each kind a
 probabilistic automaton is inferred: the prefix tree of the sample, with states
 merged as long as their outgoing frequencies are compatible. Every other
 candidate string of a text is then scored by all automata, which finds
-credentials that stand without a telling word or prefix.
+credentials that stand without a telling word or prefix. Host names, versions
+and the like can have the same format, so a candidate must also be far more
+likely as a credential than as ordinary text, whose pairs of neighbouring
+characters are counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +38,31 @@ PATTERNS = {
 LEARNED = "format"
 #: Without one of these, in small letters, a text has no ``assign`` span.
 _TELLING = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
-#: A candidate has letters and digits; plain words and numbers are none.
-_CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: A candidate has letters and digits, as many characters as the shortest credential, and no full stop at its end.
+_CANDIDATE = re.compile(
+    rb"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{%d,}[A-Za-z0-9+/_=-]"
+    % (min(shortest for _, shortest in PATTERNS.values()) - 1)
+)
 #: At most so many labelled credentials of each kind are learned from.
 MAX_EXAMPLES = 300
 #: Confidence of the test whether two states are alike.
 ALPHA = 0.05
 #: States that lie at so few different distances from the end must also agree in these, which keeps fixed lengths.
-FIXED_LENGTHS = 8
+FIXED_LENGTHS = 2
 #: Bits a symbol by which a candidate may be less likely than the least likely examples.
 SLACK_BITS = 0.1
+#: Bits by which a candidate must be likelier as a credential than as ordinary text.
+EVIDENCE_BITS = 12
 
 _END = "$"
+#: Bits that choose one character of each symbol.
+_CHOICE = {"9": math.log2(10), "f": math.log2(6), "z": math.log2(20), "A": math.log2(26), "-": math.log2(6)}
+#: Number of each character that candidates consist of; 0 is any other byte.
+_NUMBERS = np.zeros(256, dtype=np.int64)
+_NUMBERS[[b for b in range(128) if chr(b).isalnum() or chr(b) in "+/_.=-"]] = range(1, 69)
+_KINDS = 69
+#: Name of the rows that count pairs of neighbouring characters.
+_PAIRS = "pairs"
 
 
 def _symbols(text: bytes) -> str:
@@ -78,6 +95,23 @@ class FormatAutomaton:
         return self.score(text) >= self.least
 
 
+@dataclass
+class CredentialFormats:
+    """Automata by kind, and ``ordinary[a, b]``, the bits of character ``b`` after ``a`` in ordinary text."""
+
+    automata: dict[str, FormatAutomaton]
+    ordinary: np.ndarray
+
+    def fits(self, text: bytes) -> bool:
+        """Whether a learned format accepts the text, and ordinary text hardly ever has it."""
+        scores = [a.score(text) for a in self.automata.values() if a.accepts(text)]
+        if not scores:
+            return False
+        as_credential = sum(_CHOICE[symbol] for symbol in _symbols(text)) - max(scores) * (len(text) + 1)
+        numbers = _NUMBERS[np.frombuffer(b" " + text + b" ", np.uint8)]
+        return self.ordinary[numbers[:-1], numbers[1:]].sum() - as_credential >= EVIDENCE_BITS
+
+
 def infer_automaton(examples: list[bytes], alpha: float = ALPHA) -> FormatAutomaton:
     """Merge compatible states of the examples' prefix tree, breadth first."""
     counts: list[dict[str, int]] = [{}]
@@ -187,44 +221,70 @@ def _span_table(docs: DataFrame, find: Callable[[bytes], list[tuple[int, int, st
     return map_texts(docs, spans, "doc_id long, spans array<struct<start:long,end:long,kind:string>>")
 
 
-def learn_formats(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict[str, FormatAutomaton]:
-    """An automaton for each kind, from its ``max_examples`` distinct credentials with the smallest hashes."""
+def learn_formats(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> CredentialFormats:
+    """An automaton for each kind, from its ``max_examples`` distinct credentials with the smallest hashes.
+
+    Ordinary text is all text but what the patterns find and the candidates.
+    """
 
     def label(ids: pa.Array, part: TextSlice) -> dict[str, object]:
         kinds, values = [], []
+        numbers = _NUMBERS[part.data]
         for row in range(part.rows):
             text = part.text(row)
             for start, end, kind in pattern_spans(text):
                 match = PATTERNS[kind][0].match(text, start)
                 kinds.append(kind)
                 values.append(match[match.lastindex])
-        return {"kind": pa.array(kinds, pa.string()), "value": pa.array(values, pa.binary())}
-
-    labelled = map_texts(docs, label, "kind string, value binary").distinct().checkpoint()
-    formats = {}
+                numbers[part.offsets[row] + start : part.offsets[row] + end] = 0
+            for match in _CANDIDATE.finditer(text):
+                numbers[part.offsets[row] + match.start() : part.offsets[row] + match.end()] = 0
+        pairs = numbers[:-1] * _KINDS + numbers[1:]
+        pairs[[at - 1 for at in part.offsets[1:-1] if 0 < at < len(numbers)]] = 0  # the next character is another text's
+        counts = np.bincount(pairs, minlength=_KINDS**2)
+        seen = np.flatnonzero(counts)
+        return {
+            "kind": pa.array(kinds + [_PAIRS] * len(seen), pa.string()),
+            "value": pa.array(values + [int(pair).to_bytes(2, "big") for pair in seen], pa.binary()),
+            "n": np.append(np.ones(len(kinds), np.int64), counts[seen]),
+        }
+
+    labelled = map_texts(docs, label, "kind string, value binary, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    labelled = labelled.checkpoint()
+    automata = {}
     for kind in PATTERNS:
         smallest = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples)
-        formats[kind] = infer_automaton(sorted(bytes(row.value) for row in smallest.collect()))
-    return formats
+        automata[kind] = infer_automaton(sorted(bytes(row.value) for row in smallest.collect()))
+    pairs = np.full(_KINDS**2, 0.5)
+    for row in labelled.where(F.col("kind") == _PAIRS).collect():  # at most _KINDS ** 2 rows
+        pairs[int.from_bytes(row.value, "big")] += row.n
+    pairs = pairs.reshape(_KINDS, _KINDS)
+    return CredentialFormats(automata, np.log2(pairs.sum(axis=1, keepdims=True) / pairs))
 
 
-def _finder(docs: DataFrame, formats: dict[str, FormatAutomaton] | None) -> Callable[[bytes], list[tuple[int, int, str]]]:
+def _finder(docs: DataFrame, formats: CredentialFormats | None) -> Callable[[bytes], list[tuple[int, int, str]]]:
     """What finds all spans of a text, in bytes."""
-    automata = list((learn_formats(docs) if formats is None else formats).values())
+    formats = learn_formats(docs) if formats is None else formats
+
+    def learned(text: bytes, start: int, end: int) -> list[tuple[int, int, str]]:
+        """The candidate if it fits, else those of its parts between full stops and equals signs that do."""
+        if formats.fits(text[start:end]):
+            return [(start, end, LEARNED)]
+        parts = [(start + m.start(), start + m.end()) for m in re.finditer(rb"[^.=]+", text[start:end])]
+        return [(s, e, LEARNED) for s, e in parts if e - s < end - start and _CANDIDATE.fullmatch(text[s:e]) and formats.fits(text[s:e])]
 
     def find(text: bytes) -> list[tuple[int, int, str]]:
         spans = pattern_spans(text)
         taken = list(spans)
         for match in _CANDIDATE.finditer(text):
-            start, end = match.span()
-            if all(end <= s or start >= e for s, e, _ in taken) and any(a.accepts(match[0]) for a in automata):
-                spans.append((start, end, LEARNED))
+            if all(match.end() <= s or match.start() >= e for s, e, _ in taken):
+                spans += learned(text, *match.span())
         return spans
 
     return find
 
 
-def find_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = None) -> DataFrame:
+def find_credentials(docs: DataFrame, formats: CredentialFormats | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` (start, end, kind; in code points, end exclusive) of every whole text.
 
     Pattern spans are always there; candidates apart from them that fit a
@@ -235,7 +295,7 @@ def find_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None
     return _span_table(docs, _finder(docs, formats))
 
 
-def redact_credentials(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = None) -> DataFrame:
+def redact_credentials(docs: DataFrame, formats: CredentialFormats | None = None) -> DataFrame:
     """All rows and columns, with every credential in ``text`` replaced by its kind in brackets; NULL becomes empty."""
     find = _finder(docs, formats)
 

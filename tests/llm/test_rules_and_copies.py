@@ -71,3 +71,21 @@ def test_credentials_by_pattern_and_by_learned_format(documents):
     assert texts[0] == "é key [access] end" and texts[63] == "bare [format] and plain-words-only-here"
     automaton = infer_automaton([b"ab12", b"cd34", b"ef56"])
     assert automaton.accepts(b"ba99") and not automaton.accepts(b"ba999") and not automaton.accepts(b"99ba")
+
+
+def test_short_and_dotted_credentials_without_a_telling_word(documents):
+    """Credentials and texts here are made up for the test."""
+    rng = random.Random(9)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    draw = lambda size: "".join(rng.choice(signs) for _ in range(size - 2)) + "4k"
+    short, dotted = lambda: draw(rng.randrange(10, 16)), lambda: ".".join(draw(12) for _ in range(3))
+    word = lambda: "".join(rng.choice(["ba", "no", "ti", "re", "lo", "mail", "ex"]) for _ in range(rng.randrange(2, 5)))
+    ordinary = lambda: f"{word()}{rng.randrange(10)}.{word()}.com {word()}.{rng.randrange(100)} {word()}-v1.2.3 2024-05-1{rng.randrange(10)}T10.30"
+    text = lambda: " ".join(f"{word()} {ordinary()} {word().title()}" for _ in range(20))
+    rows = [(i, f"{text()} password = {short() if i % 2 else dotted()} {text()}") for i in range(200)]
+    bare = {1000 + i: short() if i % 2 else dotted() for i in range(40)}
+    rows += [(i, f"{text()} {secret}. {text()}") for i, secret in bare.items()] + [(2000 + i, text()) for i in range(100)]
+    texts, found = dict(rows), {r.doc_id: r.spans for r in find_credentials(documents(rows)).collect()}
+    spans = {i: [texts[i][s.start : s.end] for s in found[i] if s.kind == "format"] for i in texts}
+    assert sum(spans[i] == [secret] for i, secret in bare.items()) >= 36
+    assert not any(spans[i] for i in texts if i not in bare)
