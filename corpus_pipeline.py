@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestack.llm import credentials, exact_duplicates, near_duplicates, packing, quality_classifier
+from ridestack.llm.frames import mark_row_keys
 from ridestack.sources.tables import read_table
 from ridestack.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
@@ -23,7 +24,7 @@ SIMILAR_PERCENT = 80
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents like those labelled good, each row with a key by which later stages tell it from all others."""
     good = quality_classifier.drop_low_quality(docs, read_table(spark, sf_dir, "labels").where("quality = 1"))
-    return good.withColumn("row_key", F.monotonically_increasing_id())
+    return mark_row_keys(good)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

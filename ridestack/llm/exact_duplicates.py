@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.frames import keep_one_row, map_texts, with_row_keys
+from ridestack.llm.frames import keep_one_row, map_texts, with_row_keys, without_row_keys
 from ridestack.llm.texts import lower_ascii
 
 #: Entries of a task's own index before it passes them on and starts anew.
@@ -169,4 +169,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     digests = exact_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     groups = digests.where("group_size > 1").select(F.col("doc_id").alias("row_key"), F.col("digest").alias("group"))
     largest = F.max(F.struct("doc_id", "row_key"))["row_key"]
-    return keep_one_row(keyed, groups, largest).select(*docs.columns)
+    return without_row_keys(keep_one_row(keyed, groups, largest), docs)

@@ -14,6 +14,8 @@ from ridestack.llm.texts import SLICE_BYTES, TextSlice, text_slices
 
 #: A side of a join is broadcast only when it was counted to have no more rows than this.
 MAX_BROADCAST_ROWS = 2_000_000
+#: Column metadata that tells a key of single rows from a column that only has its name.
+_UNIQUE = "one_row_each"
 
 
 def release_memory() -> None:
@@ -72,10 +74,29 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Rows with a ``row_key`` each; rows that have none yet are stored with it, so that it stays the same."""
-    if "row_key" in docs.columns:
+    """Rows with a ``row_key`` each, stored so that it stays the same.
+
+    Keys from ``mark_row_keys`` serve as they are. Any other column of that name
+    is the caller's own and moves aside until ``without_row_keys``.
+    """
+    if has_row_keys(docs):
         return docs
-    return docs.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+    aside = docs.withColumnRenamed("row_key", unused_name(docs, "row_key"))
+    return aside.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+
+
+def without_row_keys(keyed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``keyed`` rows with the columns of ``docs``, which ``with_row_keys`` got."""
+    return keyed.select(*docs.columns) if has_row_keys(docs) else keyed.drop("row_key").toDF(*docs.columns)
+
+
+def mark_row_keys(docs: DataFrame) -> DataFrame:
+    """Rows with a new ``row_key``; once written as Parquet and read again, it need not be stored anew."""
+    return docs.withColumn("row_key", F.monotonically_increasing_id()).withMetadata("row_key", {_UNIQUE: True})
+
+
+def has_row_keys(docs: DataFrame) -> bool:
+    return "row_key" in docs.columns and _UNIQUE in docs.schema["row_key"].metadata
 
 
 def keep_one_row(docs: DataFrame, groups: DataFrame, first: Column) -> DataFrame:

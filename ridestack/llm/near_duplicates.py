@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestack.functions.components import connected_components
-from ridestack.llm.frames import broadcast_if_small, keep_one_row, key_groups, map_texts, with_row_keys
+from ridestack.llm.frames import broadcast_if_small, keep_one_row, key_groups, map_texts, with_row_keys, without_row_keys
 from ridestack.llm.texts import SequenceHashes, TextSlice, find_words, lower_ascii, mix, word_hashes
 
 SHINGLE_WORDS = 5
@@ -272,4 +272,4 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Dat
     found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), min_percent)
     groups = found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
     smallest = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row_key"))["row_key"]
-    return keep_one_row(keyed, groups, smallest).select(*docs.columns)
+    return without_row_keys(keep_one_row(keyed, groups, smallest), docs)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestack.llm.frames import broadcast_if_small, map_texts, release_memory
+from ridestack.llm.frames import broadcast_if_small, map_texts, release_memory, unused_name
 from ridestack.llm.texts import TextSlice, find_words, lower_ascii, mix, word_hashes
 
 ORDER = 4
@@ -294,9 +294,10 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     Each row is judged by its own text, whether its ``doc_id`` is missing or
     repeated. Rows equal in id, text and language share a key and a verdict.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", F.isnull("text"), "lang"))
+    key = unused_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text", F.isnull("text"), "lang"))
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    trusted = keyed.join(broadcast_if_small(ids), "doc_id", "left_semi").select(F.col("row_key").alias("doc_id")).checkpoint()
-    verdicts = classify_quality(keyed.select(F.col("row_key").alias("doc_id"), "text", "lang"), trusted)
-    rejected = verdicts.where("not kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(broadcast_if_small(rejected), "row_key", "left_anti").select(*docs.columns)
+    trusted = keyed.join(broadcast_if_small(ids), "doc_id", "left_semi").select(F.col(key).alias("doc_id")).checkpoint()
+    verdicts = classify_quality(keyed.select(F.col(key).alias("doc_id"), "text", "lang"), trusted)
+    rejected = verdicts.where("not kept").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(broadcast_if_small(rejected), key, "left_anti").select(*docs.columns)

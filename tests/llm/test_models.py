@@ -30,6 +30,8 @@ def test_unlike_texts_are_rejected(spark):
     assert classify_quality(docs.limit(0), docs.where("doc_id < 60")).collect() == []
     without_ids = docs.selectExpr("if(doc_id < 60, doc_id, null) as doc_id", "text", "lang")
     assert drop_low_quality(without_ids, docs.where("doc_id < 60")).count() == 120
+    own = drop_low_quality(docs.selectExpr("*", "'mine' as row_key"), docs.where("doc_id < 60"))
+    assert own.columns == [*docs.columns, "row_key"] and {r.row_key for r in own.collect()} == {"mine"}
 
 
 def test_doubled_words_are_rejected(spark):

@@ -2,6 +2,7 @@ import random
 
 from ridestack.llm.credentials import find_credentials, infer_automaton, redact_credentials
 from ridestack.llm.exact_duplicates import CuckooIndex, drop_exact_duplicates, exact_duplicates
+from ridestack.llm.frames import has_row_keys, mark_row_keys
 from ridestack.llm.near_duplicates import drop_near_duplicates
 from ridestack.llm.url_rules import judge_urls
 
@@ -37,6 +38,21 @@ def test_one_row_stays_of_repeated_deliveries(documents):
     assert left(drop_near_duplicates(documents(rows))) == [(0, "x y"), (1, long), (2, "copied text"), (2, "own text")]
 
 
+def test_callers_own_row_key_stays(spark, documents):
+    """The table's own column ``row_key`` repeats, so it tells no rows apart."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = documents([(1, text), (2, text), (3, "other")]).selectExpr("7 as row_key", "*")
+    for drop, stays in ((drop_exact_duplicates, 2), (drop_near_duplicates, 1)):
+        assert sorted(map(tuple, drop(rows).collect())) == sorted([(7, stays, text), (7, 3, "other")])
+
+
+def test_marked_keys_survive_writing(spark, documents, tmp_path):
+    mark_row_keys(documents([(1, "a"), (2, "a")])).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    kept = drop_exact_duplicates(stored)
+    assert has_row_keys(stored) and has_row_keys(kept) and kept.columns == stored.columns and kept.count() == 1
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("a.com/x/", "block"), ("b.a.com/x/y", "allow")], "rule string, verdict string")
     urls = {
