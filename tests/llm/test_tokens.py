@@ -5,6 +5,9 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
+from ridestack.llm.frames import map_texts
 from ridestack.llm.byte_pairs import tokens_from_ranks
 from ridestack.llm.packing import END_ID, SEQUENCE_TOKENS, pack_documents
 from ridestack.llm.token_encoding import decode_documents, encode_documents
@@ -65,3 +68,12 @@ def test_small_corpora_are_packed_with_little_padding(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", default)
     room = SEQUENCE_TOKENS * len({p.sequence_id for p in pieces})
     assert sum(p.length for p in pieces) > 0.98 * room
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 200, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+
+    def rows(ids, part):
+        return {"rows": [ids.buffers()[1].size // 8]}
+
+    assert max(r.rows for r in map_texts(docs, rows, "rows long").collect()) <= 64
