@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ridestack import reports
 from ridestack.operators.enrich import enrich_trips
 from ridestack.operators.quality import valid_trips
-from ridestack.operators.vehicles import link_trips, vehicle_plan
+from ridestack.operators.vehicles import Reachable, link_trips, vehicle_plan
 from tests.conftest import trips
 
 
@@ -88,3 +88,21 @@ def test_large_dates_are_dealt_to_fleets(spark, data_dir):
     rows = vehicle_plan(silver, fleet_trips=3).collect()
     assert len(rows) == silver.count()
     assert_feasible(rows)
+
+
+def test_no_plan_looks_at_all_pairs_at_once():
+    rng, size, asked = np.random.default_rng(5), 2000, []
+
+    class Watched(Reachable):
+        def __getitem__(self, pairs):
+            found = super().__getitem__(pairs)
+            asked.append(found.size)
+            return found
+
+    start = rng.integers(0, 80_000, size)
+    points = {name: rng.integers(0, 200, size) * 10**12 for name in ("start_x", "start_y", "end_x", "end_y")}
+    fleet = {"start": start, "end": start + rng.integers(60, 3000, size), **points}
+    before = link_trips(Watched(fleet), fleet["start"], fleet["end"])
+    whole = Reachable(fleet)[np.arange(size)[:, None], np.arange(size)]
+    assert (before >= 0).sum() == (link_trips(whole, fleet["start"], fleet["end"]) >= 0).sum() > size / 2
+    assert max(asked) < size**2 / 20
