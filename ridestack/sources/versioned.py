@@ -11,6 +11,7 @@ One job at a time may write to a table.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +119,11 @@ class VersionedTable:
         files = self.scattered(spare_files, rows_per_file)
         if files:
             rows = self.read(set(files))
-            needed = F.create_map(*[F.lit(x) for pair in files.items() for x in pair])[F.col("partition")]
+            # A task of its own writes each file, so none gets more rows than a file may hold.
+            ends = itertools.accumulate(files.values())
+            places = {partition: (end - files[partition], files[partition]) for partition, end in zip(files, ends)}
+            first, needed = (
+                F.create_map(*[F.lit(x) for p, place in places.items() for x in (p, place[i])])[F.col("partition")] for i in (0, 1)
+            )
             share = F.pmod(F.xxhash64(*self.schema.fieldNames()), needed)
-            self.commit(rows.repartition("partition", share), set(files))
+            self.commit(rows.repartitionById(sum(files.values()), (first + share).cast("int")), set(files))
