@@ -30,6 +30,22 @@ NUMERIC = (
 )
 
 
+#: Training rows in a partition at most, about; the forest keeps nearly 500 bytes in memory for each.
+PARTITION_ROWS = 500_000
+
+
+def in_small_partitions(rows: DataFrame, partition_rows: int = PARTITION_ROWS) -> DataFrame:
+    """The rows dealt anew if a partition has over ``partition_rows``.
+
+    They come in the same order every time, on which the forest's random choices depend.
+    """
+    sizes = rows.groupBy(F.spark_partition_id().alias("part")).count()
+    most, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (most or 0) <= partition_rows:
+        return rows
+    return rows.repartition(-(-total // partition_rows)).sortWithinPartitions(*rows.columns)
+
+
 def with_model_columns(features: DataFrame) -> DataFrame:
     """Add ``trip_minutes`` (distance over speed; 0 when the rounded speed is 0)."""
     speed = F.col("speed_miles_per_min")
@@ -58,7 +74,7 @@ def fare_pipeline(seed: int = 42, num_trees: int = 20, max_depth: int = 8) -> Pi
 
 def train_fare_model(features: DataFrame, seed: int = 42) -> PipelineModel:
     """Fit the fare pipeline on fare feature rows."""
-    return fare_pipeline(seed).fit(with_model_columns(features))
+    return fare_pipeline(seed).fit(with_model_columns(in_small_partitions(features)))
 
 
 def predict_fares(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -53,3 +53,12 @@ def test_next_day_label_is_zero_after_a_gap(spark):
     assert rows[days[0]]["next_day_trips"] == 4.0
     assert rows[days[1]]["next_day_trips"] == 0.0
     assert rows[days[2]]["next_day_trips"] is None and rows[days[2]]["is_latest"]
+
+
+def test_large_partitions_are_dealt_anew_for_training(spark):
+    rows = spark.range(0, 1000, 1, 1).select(F.col("id"), (F.col("id") % 7).cast("double").alias("fare"))
+    dealt = fare_model.in_small_partitions(rows, 100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert dealt.collect() == fare_model.in_small_partitions(rows, 100).collect()
+    assert fare_model.in_small_partitions(rows, 1000) is rows
